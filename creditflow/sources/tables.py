@@ -142,6 +142,27 @@ class TableStore:
         )
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
+    def read_log_with_batch(self, name: str, schema: StructType) -> DataFrame:
+        """All batches of log ``name`` with ``_batch_no``, the number that
+        starts each batch label (labels of micro-batches are zero-padded
+        batch ids, optionally followed by a step name)."""
+        df = self.read_log_raw(name, schema)
+        number = F.regexp_extract(F.col("batch"), r"^(\d+)", 1)
+        return df.withColumn("_batch_no", F.when(number != "", number.cast("long")))
+
+    def read_log_raw(self, name: str, schema: StructType, date_column: str = "date") -> DataFrame:
+        layout = StructType(
+            list(schema.fields)
+            + [StructField("batch", StringType(), True), StructField(date_column, DateType(), True)]
+        )
+        if not self.fs.list_dirs(self.path(name)):
+            return self.spark.createDataFrame([], layout)
+        return (
+            self.spark.read.schema(layout)
+            .option("basePath", self.path(name))
+            .parquet(f"{self.path(name)}/batch=*")
+        )
+
     def batches(self, name: str) -> list[str]:
         return sorted(d.split("=", 1)[1] for d in self.fs.list_dirs(self.path(name)) if "=" in d)
 
@@ -183,6 +204,20 @@ class TableStore:
         self.fs.touch(f"{base}/{COMMIT_MARKER}")
         return version
 
+    def write_versions_at(
+        self,
+        group: str,
+        version: int,
+        tables: Mapping[str, tuple[DataFrame, str | None]],
+    ) -> int:
+        """Write and commit ``group`` at a given version number, replacing a
+        partial or earlier write of the same version (a replayed batch)."""
+        base = f"{self.path(group)}/v={version}"
+        for name, (df, partition_ts) in tables.items():
+            write_table(df, f"{base}/{name}", partition_ts)
+        self.fs.touch(f"{base}/{COMMIT_MARKER}")
+        return version
+
     def write_snapshot(
         self,
         name: str,
