@@ -31,13 +31,26 @@ from creditflow.schemas import BASE_TABLE_SCHEMAS
 
 COMMIT_MARKER = "_COMMITTED"
 
+# Base tables holding JSON text that every reader parses.
+JSON_TABLES = {"raw_log", "push_requests", "publisher_requests", "outbox_rows", "quarantine_log"}
+
 
 def read_table(
     spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Scan ``<tables_dir>/<name>.parquet`` with the table's fixed schema."""
+    """Scan ``<tables_dir>/<name>.parquet`` with the table's fixed schema.
+
+    Tables whose rows carry JSON text are CPU-bound to parse. When such a
+    scan yields fewer tasks than the session has cores (a small file in one
+    row group), its rows are spread round-robin over the cores; a large table
+    already scans as many splits and is left as it is."""
     schema = schema or BASE_TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if name in JSON_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def workspace_root(spark: SparkSession) -> str:
