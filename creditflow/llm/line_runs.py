@@ -100,7 +100,7 @@ def drop_shared_lines(
     runs = LineRuns(fanout)
     for batch in range(batches):
         runs.add(keyed.filter(F.col("batch") == batch))
-    shared = runs.merged().filter(F.col("n_docs") >= min_docs)
+    shared = materialise(runs.merged().filter(F.col("n_docs") >= min_docs), "shared-lines")
     lost = (
         keyed.join(shared, "line")
         .filter(~F.col("doc_id").eqNullSafe(F.col("last_doc")))

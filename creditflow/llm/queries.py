@@ -6,14 +6,22 @@ for and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.llm.attention import score_texts
 from creditflow.llm.contamination import find_contamination
+from creditflow.llm.factorisation import score_quality
+from creditflow.llm.labelled import in_fold
+from creditflow.llm.language import identify_language
 from creditflow.llm.line_rules import apply_line_rules
 from creditflow.llm.line_runs import drop_shared_lines
 from creditflow.llm.mixing import mix_sources
+from creditflow.llm.page_text import extract_page_text
 from creditflow.llm.simhash import near_duplicates
+from creditflow.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +69,58 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_shared_lines(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document by a model that has seen two folds of three."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = score_quality(docs, docs.filter(~in_fold("doc_id", 3, 1)), _table(spark, tables_dir, "labels"))
+    return scored.select(
+        "doc_id",
+        in_fold("doc_id", 3, 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document by a model that has seen three folds of four."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = score_toxicity(docs, docs.filter(~in_fold("doc_id", 4, 2)), _table(spark, tables_dir, "labels"))
+    return scored.select(
+        "doc_id",
+        in_fold("doc_id", 4, 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document by a model that has seen three folds of four."""
+    docs = _table(spark, tables_dir, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = identify_language(docs.select("doc_id", "text"), docs.filter(~in_fold("doc_id", 4, 2)), vocabulary)
+    return found.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_page_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document by a model that has seen nine folds of
+    ten, beside that of a plain word count."""
+    docs = _table(spark, tables_dir, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return score_texts(docs, docs.filter(~in_fold("doc_id", 10, 0)), vocabulary).select(
+        "doc_id",
+        in_fold("doc_id", 10, 0).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
