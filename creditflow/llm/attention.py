@@ -329,7 +329,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def score_texts(
-    docs: DataFrame, train: DataFrame, vocabulary: str, frequent: int = 200_000, counted: float = 0.5
+    docs: DataFrame, train: DataFrame, vocabulary: str, frequent: int = 200_000, counted: float = 0.7
 ) -> DataFrame:
     """``doc_id`` with the log10 probability of each whole text.
 
