@@ -43,6 +43,19 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").translate(_A_TO_Z).split(), _END]
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        super().__init__({_END: 0})
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = place = len(self)
+        return place
+
+
 class WordPieces:
     """Piece numbers of words, remembered for up to a million words, and the
     value that ``known`` gives to each word (NaN for others)."""
@@ -55,7 +68,7 @@ class WordPieces:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[bytes, int] = {_END: 0}
+        self.places = _Places()
         self.pieces = np.array([self.model.eos_id()], np.int32)
         self.starts, self.lengths = np.zeros(1, np.int64), np.ones(1, np.int64)
         self.values = np.array([self.known.get(_END, np.nan)])
@@ -64,17 +77,17 @@ class WordPieces:
         """Places of the words of each text."""
         if len(self.places) > 1_000_000:
             self._forget()
-        new = list({w for words in texts for w in words if w not in self.places})
+        found = [np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)) for words in texts]
+        new, self.places.new = self.places.new, []
         if new:
             cut = [ids or [self.model.unk_id()] for ids in self.model.encode([w.decode("utf-8") for w in new], num_threads=1)]
             lengths = np.fromiter(map(len, cut), np.int64, len(cut))
             flat = np.fromiter((i for ids in cut for i in ids), np.int32, lengths.sum())
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.starts = np.r_[self.starts, len(self.pieces) + np.cumsum(lengths) - lengths]
             self.lengths = np.r_[self.lengths, lengths]
             self.pieces = np.r_[self.pieces, flat]
             self.values = np.r_[self.values, [self.known.get(w, np.nan) for w in new]]
-        return [np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)) for words in texts]
+        return found
 
     def stream(self, places: np.ndarray) -> np.ndarray:
         """The start sign and the pieces of words one after the other."""
@@ -147,20 +160,21 @@ class AttentionModel:
         weights = q @ k.transpose(0, 2, 1)
         weights += np.where(distance >= 0, fade[distance], np.float32(-1e9))
         np.exp(np.minimum(weights, 40, out=weights), out=weights)
-        weights /= weights.sum(-1, keepdims=True)
-        read = weights @ v
+        total = weights @ np.ones((WINDOW, 1), np.float32)
+        read = weights @ v / total
         hidden = np.tanh(x.reshape(-1, width) @ direct + read.reshape(-1, width) @ outward)
         mix = hidden @ gate + bias
         np.exp(np.clip(mix, -40, 40, out=mix), out=mix)
         mix /= mix.sum(1, keepdims=True)
         parts = chances[pieces[:, 1:].reshape(-1)] * mix
-        return np.maximum(parts.sum(1), 1e-30), parts, mix, hidden, read, weights, q, k, v, x
+        return np.maximum(parts.sum(1), 1e-30), parts, mix, hidden, read, weights, total, q, k, v, x
 
     def slopes(self, pieces: np.ndarray, counted: np.ndarray, chances: np.ndarray) -> tuple:
         """Slopes of the mean log loss for ``embed`` rows and ``layers``, and the
         share of each distribution in each predicted piece."""
         inward, fade, direct, outward, gate, _ = self.layers
-        p, parts, mix, hidden, read, weights, q, k, v, x = self.forward(pieces, chances)
+        p, parts, mix, hidden, read, weights, total, q, k, v, x = self.forward(pieces, chances)
+        weights /= total
         n, width = pieces.shape[0], self.embed.shape[1]
         valid = counted.reshape(-1, 1).astype(np.float32)
         shares = parts / p[:, None] * valid
@@ -257,13 +271,15 @@ def stretches(words: list[bytes], every: int) -> list[list[bytes]]:
     return [words[i : i + STRETCH] for i in range(0, len(words), STRETCH * every)]
 
 
-def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2, every: int = 8) -> AttentionModel:
+def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2, every: int = 16) -> AttentionModel:
     """Train on the texts of ``docs``: one stretch in ``every``, evenly over all of
-    every text. Each round takes its share of the documents. Copies are averaged
+    every text. Each round takes its share of the documents, and each core trains one
+    copy on its part. Copies are averaged
     by weight of what they saw, in blocks and in two steps, so that no task and
     not the driver meets all copies at once."""
     size = sentencepiece.SentencePieceProcessor(model_proto=vocabulary).vocab_size()
     model = AttentionModel.start(size)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     parts = lambda m: [m.embed, m.explained, *m.layers]
 
     def average(frame: pd.DataFrame) -> pd.DataFrame:
@@ -300,7 +316,8 @@ def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2, every: int
                 )
 
         schema = "task int, block int, seen double, values binary"
-        copies = docs.filter(F.pmod(F.xxhash64(F.lit("round"), "doc_id"), F.lit(rounds)) == turn).select("text").mapInPandas(train, schema)
+        part = docs.filter(F.pmod(F.xxhash64(F.lit("round"), "doc_id"), F.lit(rounds)) == turn)
+        copies = part.select("text").coalesce(cores).mapInPandas(train, schema)
         near = copies.groupBy("task", "block").applyInPandas(average, schema)
         blocks = near.groupBy("block").applyInPandas(average, schema).toPandas().sort_values("block")
         if len(blocks):
