@@ -138,7 +138,7 @@ def learn(pieces: Pieces, names: list[str], words: list[str], counts: np.ndarray
     return LanguageModel(pieces, names, chances)
 
 
-def identify_language(docs: DataFrame, train: DataFrame, vocabulary: str, per_language: int = 1000) -> DataFrame:
+def identify_language(docs: DataFrame, train: DataFrame, vocabulary: str, per_language: int = 400) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` added (columns of these names
     are replaced): the likeliest language of the whole text and its posterior
     probability, all languages being equally likely beforehand.
