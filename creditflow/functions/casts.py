@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 TIMESTAMP_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
     r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?"
-    r"(Z|[+-]\d{2}(:\d{2})?)?$"
+    r"(Z|[+-]\d{2}(:\d{2})?)?\z"
 )
-INTEGER_PATTERN = r"^-?\d+$"
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_PATTERN = r"^-?\d+\z"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 _ZONE_AT_END = r"(Z|[+-]\d{2}(:\d{2})?)$"
 

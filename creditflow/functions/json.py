@@ -53,26 +53,6 @@ def json_scalar(v: Column, path: str) -> Column:
     return F.when(_is_container(node, text), F.lit(None).cast("string")).otherwise(text)
 
 
-def json_integer_node(v: Column, path: str) -> Column:
-    """True when the node at ``path`` is a JSON number written without a
-    fraction or exponent (VARIANT keeps such numbers as integer types)."""
-    kind = F.schema_of_variant(json_node(v, path))
-    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
-def json_is_number(v: Column, path: str) -> Column:
-    """True when the node at ``path`` is any JSON number."""
-    kind = F.schema_of_variant(json_node(v, path))
-    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith(
-        "DECIMAL"
-    )
-
-
-def json_is_string(v: Column, path: str) -> Column:
-    """True when the node at ``path`` is a JSON string."""
-    return F.schema_of_variant(json_node(v, path)) == F.lit("STRING")
-
-
 def looks_like_object(text: Column) -> Column:
     """For text already known to parse as JSON: True when the value is an
     object (its first non-blank character is '{'). Anchored, so only the

@@ -217,3 +217,15 @@ def quarantine_requeue(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = st.merge_latest(read_table(spark, tables_dir, "staging_state"), source, nulls="lowest")
     store.write_snapshot("staging", merged, partition_ts="update_timestamp")
     return report
+
+
+def incremental_staging_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge only the newly accepted push events into staging and commit the
+    result as a new snapshot. A late version is inserted or ignored, never put
+    over a newer one; NULL timestamps rank lowest."""
+    arrived = st.flatten_evaluations(ig.raw_rows(_accepted_new(spark, tables_dir)))
+    source = st.latest_versions(arrived, carry=["published_at"]).withColumnRenamed("published_at", "ingested_at")
+    merged = st.merge_latest(read_table(spark, tables_dir, "staging_state"), source, nulls="lowest")
+    store = TableStore(spark, new_run_folder(spark, "incremental-merge"))
+    version = store.write_snapshot("staging", merged, partition_ts="update_timestamp")
+    return store.read_snapshot("staging", STAGING_SCHEMA, version)

@@ -2,115 +2,51 @@
 
 Numbering the versions of an evaluation needs them in order, and one
 evaluation may hold a large share of all rows. ``sequence_by_key`` therefore
-never gathers a key into one task: rows are range-partitioned on (key, order),
-which splits a hot key over several partitions; each partition numbers its
-rows locally (Arrow batches, vectorised pandas), and the few keys that cross a
-partition boundary (at most two per partition) get their offsets and
-successors from a small broadcast table.
+numbers rows within (key, day) and adds the number of rows of earlier days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from creditflow.operators.staging import is_newer, latest_versions
 
-_SEQ_FIELDS = [
-    StructField("_pid", IntegerType(), False),
-    StructField("_local_seq", LongType(), False),
-    StructField("_part_count", LongType(), False),
-    StructField("_edge", BooleanType(), False),
-]
-
-
-def _local_sequence(key: str, lead_cols: Sequence[str], schema: StructType):
-    lead_fields = [schema[c] for c in lead_cols]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        pid = TaskContext.get().partitionId()
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        if part.empty:
-            return
-        keys = part[key]
-        group = (keys != keys.shift()).cumsum()
-        part["_pid"] = pid
-        part["_local_seq"] = part.groupby(group).cumcount().astype("int64") + 1
-        part["_part_count"] = part.groupby(group)[key].transform("size").astype("int64")
-        first_group, last_group = group.iloc[0], group.iloc[-1]
-        part["_edge"] = (group == first_group) | (group == last_group)
-        same_next = keys.shift(-1) == keys
-        for c in lead_cols:
-            part[f"_next_{c}"] = part[c].shift(-1).where(same_next, None)
-        yield part
-
-    out_schema = StructType(
-        list(schema.fields)
-        + _SEQ_FIELDS
-        + [StructField(f"_next_{f.name}", f.dataType, True) for f in lead_fields]
-    )
-    return run, out_schema
-
 
 def sequence_by_key(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    lead_cols: Sequence[str] = (),
-    partitions: int | None = None,
+    df: DataFrame, key: str, part: Column, order: Sequence[Column], lead_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Adds ``seq`` (1-based position of the row within its key by ``order``),
     ``is_last`` and, for each column in ``lead_cols``, ``next_<col>`` (the
     value of the next row of the same key, NULL for the last).
 
-    ``df`` must not contain NULL keys. Rows are range-partitioned on
-    (key, order), so a key holding many rows spans several partitions."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
-    run, out_schema = _local_sequence(key, lead_cols, df.schema)
-    local = ordered.mapInPandas(run, out_schema)
-
-    # Keys on a partition edge may continue in a neighbouring partition: at
-    # most two such (partition, key) pairs per partition.
-    first_values = [
-        F.min_by(F.col(c), F.col("_local_seq")).alias(f"_first_{c}") for c in lead_cols
-    ]
-    edges = (
-        local.filter(F.col("_edge"))
-        .groupBy("_pid", key)
-        .agg(F.max("_part_count").alias("_cnt"), *first_values)
+    ``df`` must not contain NULL keys. ``part`` must not be NULL and never fall
+    along ``order``; only rows of one key and part are sorted together, so a hot
+    key is spread over its parts."""
+    leads = F.struct(F.lit(True).alias("_there"), *lead_cols)
+    inside = Window.partitionBy(key, "_part").orderBy(*order)
+    numbered = df.withColumn("_part", part).withColumns(
+        {"_place": F.row_number().over(inside), "_next": F.lead(leads).over(inside)}
     )
-    w = Window.partitionBy(key).orderBy("_pid")
-    edges = edges.select(
-        "_pid",
+    parts = numbered.groupBy(key, "_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min_by(leads, "_place").alias("_first")
+    )
+    along = Window.partitionBy(key).orderBy("_part")
+    before = F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select(
         key,
-        F.coalesce(
-            F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy(key)).alias("_total"),
-        *[F.lead(f"_first_{c}").over(w).alias(f"_carry_{c}") for c in lead_cols],
+        "_part",
+        F.coalesce(before, F.lit(0)).alias("_before"),
+        F.lead("_first").over(along).alias("_later"),
     )
-    joined = local.join(F.broadcast(edges), ["_pid", key], "left")
-    seq = F.col("_local_seq") + F.coalesce(F.col("_offset"), F.lit(0))
-    total = F.coalesce(F.col("_total"), F.col("_part_count"))
-    at_part_end = F.col("_local_seq") == F.col("_part_count")
-    nexts = [
-        F.when(at_part_end, F.col(f"_carry_{c}")).otherwise(F.col(f"_next_{c}")).alias(f"next_{c}")
-        for c in lead_cols
-    ]
-    return joined.select(
+    following = F.coalesce("_next", "_later")
+    return numbered.join(offsets, [key, "_part"]).select(
         *df.columns,
-        seq.cast("long").alias("seq"),
-        (seq == total).alias("is_last"),
-        *nexts,
+        (F.col("_before") + F.col("_place")).alias("seq"),
+        following.isNull().alias("is_last"),
+        *[following[c].alias(f"next_{c}") for c in lead_cols],
     )
 
 
@@ -143,7 +79,8 @@ def version_history(versions: DataFrame) -> DataFrame:
         F.col("event_id").desc(),
         F.col("_payload_hash").desc(),
     ]
-    seq = sequence_by_key(uv, "evaluation_id", order, lead_cols=["update_timestamp", "status"])
+    day = F.coalesce(F.unix_date(F.to_date(ut)), F.lit(-(2**31)))
+    seq = sequence_by_key(uv, "evaluation_id", day, order, lead_cols=["update_timestamp", "status"])
     return seq.select(
         "evaluation_id",
         F.col("seq").cast("int").alias("version_no"),

@@ -21,12 +21,15 @@ _BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
 
 def single_json_value(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON value (blanks around it
-    allowed), else NULL. A container must also end the text, which rejects
-    trailing material after an object or array."""
-    v = parse_json_text(text)
-    opens = text.rlike(r"^[ \t\r\n]*[\[{]")
-    closes = text.rlike(r"[\]}][ \t\r\n]*$")
-    return F.when(~opens | closes, v)
+    allowed), else NULL.
+
+    The parser ignores what follows a value, so the text is parsed inside an
+    array, which must then have one element, and inside an object, which rejects
+    text that closes the array itself."""
+    in_array = parse_json_text(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = parse_json_text(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = in_object.isNotNull() & json_node(in_array, "$[1]").isNull()
+    return F.when(single, json_node(in_array, "$[0]"))
 
 
 def outbox_to_envelopes(outbox: DataFrame) -> DataFrame:
@@ -94,8 +97,7 @@ def decode_push_requests(requests: DataFrame) -> DataFrame:
     failing test wins: body not an object with an object ``message``; data
     absent, not a string or empty; data not base64 (line breaks and missing
     padding tolerated) of valid UTF-8."""
-    v = parse_json_text(F.col("body"))
-    wrapped = requests.withColumn("_v", v)
+    wrapped = requests.withColumn("_v", single_json_value(F.col("body")))
     message_node = json_node(F.col("_v"), "$.message")
     body_ok = (
         F.col("_v").isNotNull()

@@ -40,17 +40,11 @@ def read_table(
 ) -> DataFrame:
     """Scan ``<tables_dir>/<name>.parquet`` with the table's fixed schema.
 
-    Tables whose rows carry JSON text are CPU-bound to parse. When such a
-    scan yields fewer tasks than the session has cores (a small file in one
-    row group), its rows are spread round-robin over the cores; a large table
-    already scans as many splits and is left as it is."""
-    schema = schema or BASE_TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    For tables with JSON text the session is told to accept objects that repeat
+    a key; the last value wins."""
     if name in JSON_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark.read.schema(schema or BASE_TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def workspace_root(spark: SparkSession) -> str:

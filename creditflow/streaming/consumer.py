@@ -220,6 +220,7 @@ class PushConsumer:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         tag = f"{batch_id:012d}"
+        held: list[DataFrame] = []
         try:
             store.append("outcomes", routed.select(*ROUTE_COLUMNS), "received_at", tag)
             self._check(batch_id, "outcomes")
@@ -234,6 +235,7 @@ class PushConsumer:
                 earlier_q,
                 [*ig.EVENT_KEY, "error_stage", "_text_key"],
             ).drop("_text_key").persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(rejected_new)
             store.append("quarantine", rejected_new.drop("request_id"), "quarantined_at", tag)
             self._audit(batch_id, "errors", ig.error_audit_rows(rejected_new))
             self._check(batch_id, "quarantine")
@@ -245,6 +247,7 @@ class PushConsumer:
             accepted = ig.dedup_deliveries(routed.filter(F.col("error_stage").isNull()), seen).persist(
                 StorageLevel.MEMORY_AND_DISK
             )
+            held.append(accepted)
             raw_rows = ig.raw_rows(accepted)
             store.append("raw", raw_rows, "published_at", tag)
             self._audit(batch_id, "raw_insert", ig.success_audit_rows(accepted, SUCCESS_STEPS[:1]))
@@ -256,6 +259,7 @@ class PushConsumer:
                 .withColumnRenamed("published_at", "ingested_at")
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
+            held.append(source)
             target = store.read_snapshot("staging", STAGING_SCHEMA, batch_id + 1)
             merged, changes = merge_with_changes(target, source)
             store.write_versions_at("staging", batch_id + 2, {"data": (merged, "update_timestamp")})
@@ -268,7 +272,7 @@ class PushConsumer:
             old = changes.filter(F.col("_old").isNotNull()).select(*_contributions("_old", -1))
             new = changes.select(*_contributions("_new", 1))
             new_state = add_deltas(state, old.unionByName(new))
-            last_arrival = routed.agg(F.max("received_at")).first()[0]
+            last_arrival = store.read_log("outcomes", OUTCOME_SCHEMA).agg(F.max("received_at")).first()[0]
             store.write_versions_at("daily_state", batch_id + 2, {"data": (new_state, None)})
             state_now = store.read_snapshot("daily_state", DAILY_STATE_SCHEMA, batch_id + 2)
             store.write_versions_at(
@@ -309,7 +313,8 @@ class PushConsumer:
             self.record_failure(batch_id, routed, str(failure))
             raise
         finally:
-            routed.unpersist()
+            for cached in (routed, *held):
+                cached.unpersist()
 
     def record_failure(self, batch_id: int, routed: DataFrame, message: str) -> None:
         """A failed step quarantines and audits the batch's accepted
@@ -318,7 +323,7 @@ class PushConsumer:
         failed = routed.filter(F.col("error_stage").isNull()).select(
             *[c for c in routed.columns if c not in ("error_stage", "error_message")],
             F.lit("processing").alias("error_stage"),
-            F.lit(message[:500]).alias("error_message"),
+            F.lit(message).alias("error_message"),
         )
         rows = ig.quarantine_rows(failed)
         self.store.append("failures", rows.drop("request_id"), "quarantined_at", f"{batch_id:012d}")
@@ -329,13 +334,13 @@ class PushConsumer:
 
 def merge_with_changes(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a micro-batch ``source`` into ``target`` (NULL timestamps
-    lowest) through the broadcast path, and return the rows that changed as
+    lowest) and return the rows that changed as
     ``(_old, _new)`` structs (``_old`` NULL for an insert)."""
-    merged = st.merge_latest(target, source, nulls="lowest", small_source=True)
-    keys = F.broadcast(source.select("evaluation_id"))
+    merged = st.merge_latest(target, source, nulls="lowest")
+    keys = source.select("evaluation_id")
     touched = target.filter(F.col("evaluation_id").isNotNull()).join(keys, "evaluation_id", "left_semi")
     joined = touched.alias("t").join(
-        F.broadcast(source).alias("s"), F.col("t.evaluation_id") == F.col("s.evaluation_id"), "right"
+        source.alias("s"), F.col("t.evaluation_id") == F.col("s.evaluation_id"), "right"
     )
     has_t = F.col("t.evaluation_id").isNotNull()
     take = ~has_t | st.is_newer("s", "t", "lowest")

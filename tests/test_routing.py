@@ -10,13 +10,13 @@ T = datetime(2026, 4, 2, 12, 0, tzinfo=timezone.utc)
 # A complete, approved evaluation and one without "document"; both made up
 # for the test.
 VALID = {
-    "event_id": 1, "entity_id": "teste-full-pipeline", "event_type": "INSERT",
-    "event_timestamp": "2026-04-02T12:35:33.000000+00:00",
-    "payload": {"id": "teste-full-pipeline", "document": "44444444444", "issuer_id": "1",
+    "event_id": 1, "entity_id": "made-up-complete", "event_type": "INSERT",
+    "event_timestamp": "2026-04-01T08:15:00.250000+00:00",
+    "payload": {"id": "made-up-complete", "document": "12300045600", "issuer_id": "1",
                 "status": "APPROVED"},
 }
-INVALID = {"event_id": 2, "entity_id": "teste-quarantine-1", "event_type": "INSERT",
-           "payload": {"id": "teste-quarantine-1", "issuer_id": "1", "status": "APPROVED"}}
+INVALID = {"event_id": 2, "entity_id": "made-up-without-document", "event_type": "INSERT",
+           "payload": {"id": "made-up-without-document", "issuer_id": "1", "status": "APPROVED"}}
 
 
 def push(obj_text: str) -> str:
@@ -70,3 +70,17 @@ def test_publisher_rejects_falsy_and_invalid_bodies(spark):
     got = {r["request_id"]: r["accepted"] for r in publish_webhook_bodies(df).collect()}
     assert [got[f"r{i}"] for i in range(len(bodies))] == [
         False, False, False, False, False, False, False, False, True, True, True, False]
+
+
+def test_only_one_json_value_is_accepted(spark):
+    # Made-up bodies: trailing values, a repeated key, text that closes a bracket.
+    bodies = ['{"a":1} {"b":2}', "1 2", "[1] [2]", "true x", "1], [2", '1}, {"v":2', '{"a":1,"a":2}', ' {"a":1} ']
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows = [(f"r{i}", T, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id string, received_at timestamp, body string")
+    got = {r["request_id"]: r["message"] for r in publish_webhook_bodies(df).collect()}
+    assert [got[f"r{i}"] for i in range(8)] == [None] * 6 + ['{"a":2}', '{"a":1}']
+
+
+def test_push_body_must_be_one_object(spark):
+    assert route(spark, [push(json.dumps(VALID)) + " junk"])["r0"] == ("decode", "invalid pubsub push body")

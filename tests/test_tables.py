@@ -47,6 +47,6 @@ def test_version_history_ends_with_the_latest_version(spark, tables_dir):
     assert current.count() == latest.count()
 
 
-def test_model_beats_chance_on_holdout(spark, tables_dir):
+def test_approval_probabilities_are_probabilities(spark, tables_dir):
     preds = jr.approval_model_training(spark, tables_dir)
     assert preds.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
