@@ -34,7 +34,7 @@ from creditflow.llm.storage import materialise
 _A_TO_Z = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _END = b""
 WINDOW, OVERLAP = 32, 4
-STRETCH = 13
+STRETCH = 10
 _BLOCK = 65_536
 
 
@@ -127,7 +127,7 @@ class AttentionModel:
     layers: list[np.ndarray]
 
     @classmethod
-    def start(cls, vocabulary: int, width: int = 16, mixed: int = 32, seed: int = 3) -> AttentionModel:
+    def start(cls, vocabulary: int, width: int = 16, mixed: int = 24, seed: int = 3) -> AttentionModel:
         chance = np.random.default_rng(seed)
         draw = lambda *shape: chance.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
         layers = [
@@ -202,9 +202,9 @@ class AttentionModel:
         pieces, counted, _ = windows([words.stream(places) for places in texts])
         opens = chances[words.opening].sum(0)
         found, opened = [], []
-        for at in range(0, len(pieces), 64):
-            part = counted[at : at + 64].reshape(-1)
-            chance, _, mix = self.forward(pieces[at : at + 64], chances)[:3]
+        for at in range(0, len(pieces), 32):
+            part = counted[at : at + 32].reshape(-1)
+            chance, _, mix = self.forward(pieces[at : at + 32], chances)[:3]
             found.append(chance[part])
             opened.append((mix @ opens)[part])
         opened = np.log10(np.concatenate(opened))
@@ -220,7 +220,7 @@ class AttentionModel:
 class Trainer:
     """Gradient steps with per-weight rates on one copy of the model."""
 
-    def __init__(self, model: AttentionModel, rate: float = 0.05, blend: int = 16):
+    def __init__(self, model: AttentionModel, rate: float = 0.05, blend: int = 32):
         self.model, self.rate, self.blend = model, rate, blend
         self.seen, self.steps = 0, 0
         self.squares = [np.full_like(w, 1e-8) for w in model.layers]
