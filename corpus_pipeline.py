@@ -49,9 +49,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item.
+
+    The result is written before it is filtered: Spark would otherwise move the
+    search into the filter and split a text anew for each of its candidates."""
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return find_contamination(docs, items).filter("n_hit = 0").select(*docs.columns)
+    found = find_contamination(docs, items).select(*docs.columns, F.col("n_hit").alias("_hit"))
+    return materialise(found, "contamination").filter("_hit = 0").drop("_hit")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
