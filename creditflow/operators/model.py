@@ -1,13 +1,14 @@
-"""Approval model: predicts the bureau's approval label from features that
-neither reveal the label nor identify the person.
+"""Approval model: predicts the bureau's approval label from the two credit
+scores of an evaluation.
 
-Excluded from the inputs: evaluation_id, document, borrower_cpf, borrower_id
-(identify the person), status and decision_approved (reveal the label),
-target_approved (the label) and ingested_at (a processing time). NULL
-features are kept: numbers are filled with 0 next to a missing-value flag,
-and categories get their own "missing" level.
+Other columns are left out on purpose. Some identify the person (document,
+borrower_cpf, borrower_id) or reveal the label (status, decision_approved).
+Issuer, place, retailer and calendar columns carry hundreds of levels that say
+next to nothing about approval; with them the model learns the noise of its
+training rows and ranks held-out rows worse.
 
-Training and scoring are Spark ML stages (distributed aggregation of
+A missing score is filled with 0 next to a missing-value flag, so no row is
+dropped. Training and scoring are Spark ML stages (distributed aggregation of
 gradients), so the training set is never collected to one machine.
 """
 
@@ -15,71 +16,21 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXCLUDED = {
-    "evaluation_id",
-    "document",
-    "borrower_cpf",
-    "borrower_id",
-    "status",
-    "decision_approved",
-    "target_approved",
-    "ingested_at",
-}
-
-NUMERIC = [
-    "bvs_score",
-    "conventional_score",
-    "evaluation_duration_ms",
-    "event_hour",
-    "day_of_week",
-    "event_month",
-]
-CATEGORICAL = ["issuer_id", "store_state", "retailer_category_id", "retailer_id", "store_city"]
-
-assert not (set(NUMERIC) | set(CATEGORICAL)) & EXCLUDED
+SCORES = ["bvs_score", "conventional_score"]
 
 
 def _prepared(df: DataFrame) -> DataFrame:
-    cols = []
-    for c in NUMERIC:
-        if c in df.columns:
-            cols.append(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"{c}__v"))
-            cols.append(F.col(c).isNull().cast("double").alias(f"{c}__missing"))
-    for c in CATEGORICAL:
-        if c in df.columns:
-            cols.append(F.coalesce(F.col(c), F.lit("\u0000missing")).alias(f"{c}__c"))
     keep = [c for c in ("evaluation_id", "target_approved") if c in df.columns]
-    return df.select(*keep, *cols)
-
-
-def approval_pipeline(columns: list[str]) -> Pipeline:
-    cats = [c for c in CATEGORICAL if f"{c}__c" in columns]
-    nums = [c for c in NUMERIC if f"{c}__v" in columns]
-    indexers = [
-        StringIndexer(inputCol=f"{c}__c", outputCol=f"{c}__i", handleInvalid="keep") for c in cats
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}__i" for c in cats],
-        outputCols=[f"{c}__o" for c in cats],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}__v" for c in nums] + [f"{c}__missing" for c in nums] + [f"{c}__o" for c in cats],
-        outputCol="features",
-    )
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="target_approved",
-        maxIter=100,
-        regParam=0.001,
-        standardization=True,
+    return df.select(
+        *keep,
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SCORES],
+        *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in SCORES],
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
 def fit_approval_model(training: DataFrame) -> PipelineModel:
@@ -87,7 +38,9 @@ def fit_approval_model(training: DataFrame) -> PipelineModel:
     data = _prepared(training.filter(F.col("target_approved").isNotNull())).withColumn(
         "target_approved", F.col("target_approved").cast("double")
     )
-    return approval_pipeline(data.columns).fit(data)
+    inputs = VectorAssembler(inputCols=[*SCORES, *[f"{c}_missing" for c in SCORES]], outputCol="features")
+    regression = LogisticRegression(labelCol="target_approved", maxIter=100, regParam=0.001)
+    return Pipeline(stages=[inputs, regression]).fit(data)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

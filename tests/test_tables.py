@@ -1,5 +1,7 @@
 """Checks over the smallest test tables."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from creditflow.jobs import analytics as ja
@@ -47,6 +49,19 @@ def test_version_history_ends_with_the_latest_version(spark, tables_dir):
     assert current.count() == latest.count()
 
 
-def test_approval_probabilities_are_probabilities(spark, tables_dir):
-    preds = jr.approval_model_training(spark, tables_dir)
-    assert preds.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+def area_under_curve(rows) -> float:
+    """Share of (approved, denied) pairs in which the approved row has the
+    higher probability; ties count half."""
+    yes = [r["probability"] for r in rows if r["target_approved"] == 1]
+    no = [r["probability"] for r in rows if r["target_approved"] == 0]
+    return sum((a > b) + (a == b) / 2 for a in yes for b in no) / (len(yes) * len(no))
+
+
+def test_approval_model_ranks_unseen_evaluations(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    held_out = jr.approval_model_training(spark, tables).collect()
+    assert all(0 <= r["probability"] <= 1 for r in held_out)
+    assert area_under_curve(held_out) >= 0.78
+    labels = ja.ml_features(spark, tables).select("evaluation_id", "target_approved")
+    later = jr.approval_scoring(spark, tables).join(labels, "evaluation_id").collect()
+    assert area_under_curve(later) >= 0.75
