@@ -3,6 +3,8 @@ deliveries to the raw, quarantine and audit logs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -13,7 +15,7 @@ from creditflow.functions.time import instant
 from creditflow.operators import ingest as ig
 from creditflow.operators import staging as st
 from creditflow.plans.refresh import refresh_analytics_tables, refresh_ml_tables
-from creditflow.schemas import AUDIT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA
+from creditflow.schemas import AUDIT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA, SUCCESS_STEPS
 from creditflow.sources import codecs
 from creditflow.sources.tables import TableStore, new_run_folder, read_table
 
@@ -66,15 +68,27 @@ def validate_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ig.validate_payload(_parsed_push(spark, tables_dir))
 
 
+def _routed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ig.route_messages(decoded_push(spark, tables_dir)).drop("_v")
+
+
 def routed_push(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every push delivery with its outcome (internal columns included).
 
-    The routed rows are persisted: they fan out to several sinks, and a
-    filter on the outcome would otherwise be pushed below the routing
-    projection and re-parse every message for each key it tests."""
-    return ig.route_messages(decoded_push(spark, tables_dir)).drop("_v").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    The routed rows are persisted: a filter on the outcome would otherwise be
+    pushed below the routing projection and re-parse every message for each
+    key it tests."""
+    return _routed(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+@contextmanager
+def _held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` cached for the writes of one job and released after them."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
 
 
 ROUTE_COLUMNS = [
@@ -93,50 +107,80 @@ def route_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed_push(spark, tables_dir).select(*ROUTE_COLUMNS)
 
 
-def _accepted_new(spark: SparkSession, tables_dir: str) -> DataFrame:
-    routed = routed_push(spark, tables_dir)
+def _accepted_new(spark: SparkSession, tables_dir: str, routed: DataFrame) -> DataFrame:
     accepted = routed.filter(F.col("error_stage").isNull())
-    raw = read_table(spark, tables_dir, "raw_log")
-    return ig.dedup_deliveries(accepted, raw)
+    return ig.dedup_deliveries(accepted, read_table(spark, tables_dir, "raw_log"))
+
+
+def _quarantined(routed: DataFrame) -> DataFrame:
+    return ig.quarantine_rows(routed.filter(F.col("error_stage").isNotNull()))
 
 
 def dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One delivery per accepted event key not yet in the raw log."""
-    return _accepted_new(spark, tables_dir).select(
+    return _accepted_new(spark, tables_dir, routed_push(spark, tables_dir)).select(
         "request_id", "received_at", "event_id", "entity_id", "event_type"
     )
 
 
-def write_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_raw_events(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Append newly accepted push events to the raw log (partitioned by
-    arrival date) and return the appended rows. The anti-join against the log
-    makes a rerun append nothing new."""
-    store = TableStore(spark, new_run_folder(spark, "raw-append"))
-    rows = ig.raw_rows(_accepted_new(spark, tables_dir))
-    store.append("raw", rows, "published_at", "push")
-    return store.read_log("raw", RAW_SCHEMA)
+    arrival date) and return the rows appended by this run.
 
-
-def _quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
-    routed = routed_push(spark, tables_dir)
-    return ig.quarantine_rows(routed.filter(F.col("error_stage").isNotNull()))
+    ``store_root`` is the folder of a lasting store: events that an earlier run
+    appended there are left out, so running the job again appends nothing new.
+    Without it each run writes to a folder of its own."""
+    store = TableStore(spark, store_root or new_run_folder(spark, "raw-append"))
+    batch = f"push-{len(store.batches('raw')):06d}"
+    logged = store.read_log("raw", RAW_SCHEMA)
+    with _held(_routed(spark, tables_dir)) as routed:
+        new = ig.null_safe_anti_join(_accepted_new(spark, tables_dir, routed), logged, ig.EVENT_KEY)
+        store.append("raw", ig.raw_rows(new), "published_at", batch)
+    appended = store.read_log_raw("raw", RAW_SCHEMA).filter(F.col("batch") == batch)
+    return appended.select(*RAW_SCHEMA.fieldNames())
 
 
 def write_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every rejected delivery (deduplicated) to the quarantine table,
     partitioned by quarantine date."""
     store = TableStore(spark, new_run_folder(spark, "quarantine-append"))
-    store.append("quarantine", _quarantined(spark, tables_dir).drop("request_id"), "quarantined_at", "push")
+    with _held(_routed(spark, tables_dir)) as routed:
+        store.append("quarantine", _quarantined(routed).drop("request_id"), "quarantined_at", "push")
     return store.read_log("quarantine", QUARANTINE_SCHEMA)
 
 
+def _merge_arrived(spark: SparkSession, tables_dir: str, store: TableStore, accepted: DataFrame) -> DataFrame:
+    """Commit staging with the ``accepted`` deliveries merged in."""
+    arrived = st.flatten_evaluations(ig.raw_rows(accepted))
+    source = st.latest_versions(arrived, carry=["published_at"]).withColumnRenamed("published_at", "ingested_at")
+    merged = st.merge_latest(read_table(spark, tables_dir, "staging_state"), source, nulls="lowest")
+    version = store.write_snapshot("staging", merged, partition_ts="update_timestamp")
+    return store.read_snapshot("staging", STAGING_SCHEMA, version)
+
+
 def write_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the audit rows of one push run: four SUCCESS rows per accepted
-    event, one ERROR row per rejection."""
+    """Run the steps of one push run and append an audit row for each: a
+    SUCCESS row per accepted event after its step has finished, an ERROR row per
+    rejection after it is quarantined."""
     store = TableStore(spark, new_run_folder(spark, "audit-append"))
-    success = ig.success_audit_rows(_accepted_new(spark, tables_dir))
-    errors = ig.error_audit_rows(_quarantined(spark, tables_dir))
-    store.append("audit", success.unionByName(errors), "created_at", "push")
+    with _held(_routed(spark, tables_dir)) as routed, _held(_accepted_new(spark, tables_dir, routed)) as accepted:
+
+        def finished(step: str) -> None:
+            rows = ig.success_audit_rows(accepted, [s for s in SUCCESS_STEPS if s[0] == step])
+            store.append("audit", rows, "created_at", f"push-{step}")
+
+        rejected = _quarantined(routed)
+        store.append("quarantine", rejected.drop("request_id"), "quarantined_at", "push")
+        store.append("audit", ig.error_audit_rows(rejected), "created_at", "push-errors")
+        store.append("raw", ig.raw_rows(accepted), "published_at", "push")
+        finished("raw_insert")
+        staging = _merge_arrived(spark, tables_dir, store, accepted)
+        finished("staging_merge")
+        last_arrival = routed.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        refresh_analytics_tables(store, staging, last_arrival or DEFAULT_LOAD_AT)
+        finished("analytics_refresh")
+        refresh_ml_tables(store, staging)
+        finished("ml_refresh")
     return store.read_log("audit", AUDIT_SCHEMA)
 
 
@@ -223,9 +267,6 @@ def incremental_staging_merge(spark: SparkSession, tables_dir: str) -> DataFrame
     """Merge only the newly accepted push events into staging and commit the
     result as a new snapshot. A late version is inserted or ignored, never put
     over a newer one; NULL timestamps rank lowest."""
-    arrived = st.flatten_evaluations(ig.raw_rows(_accepted_new(spark, tables_dir)))
-    source = st.latest_versions(arrived, carry=["published_at"]).withColumnRenamed("published_at", "ingested_at")
-    merged = st.merge_latest(read_table(spark, tables_dir, "staging_state"), source, nulls="lowest")
     store = TableStore(spark, new_run_folder(spark, "incremental-merge"))
-    version = store.write_snapshot("staging", merged, partition_ts="update_timestamp")
-    return store.read_snapshot("staging", STAGING_SCHEMA, version)
+    with _held(_routed(spark, tables_dir)) as routed:
+        return _merge_arrived(spark, tables_dir, store, _accepted_new(spark, tables_dir, routed))
