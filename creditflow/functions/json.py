@@ -7,12 +7,16 @@ parse, not 26.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def parse_json_text(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when the text is not valid JSON."""
+    """VARIANT of a JSON text, NULL when the text is not valid JSON.
+
+    JSON allows an object to repeat a key; the last value counts. Spark rejects
+    such objects unless the session allows them, so the setting is made here."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 

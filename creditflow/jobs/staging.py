@@ -77,7 +77,9 @@ def merge_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per evaluation key, what the merge would do: insert, update, stale or
     unmatched."""
     target = read_table(spark, tables_dir, "staging_state")
-    source = st.latest_per_evaluation(raw_versions(spark, tables_dir))
+    source = st.latest_versions(
+        raw_versions(spark, tables_dir), columns=["evaluation_id", "update_timestamp", "source_timestamp"]
+    )
     return st.merge_actions(target, source, nulls="sql")
 
 
@@ -104,7 +106,10 @@ def sequential_batch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approvals_by_day_issuer_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved and denied current evaluations per update day, issuer and
     city, from the raw log alone."""
-    latest = st.latest_per_evaluation(raw_versions(spark, tables_dir))
+    latest = st.latest_versions(
+        raw_versions(spark, tables_dir),
+        columns=["evaluation_id", "update_timestamp", "issuer_id", "store_city", "status"],
+    )
     return (
         latest.select(
             utc_date("update_timestamp").alias("reference_date"),

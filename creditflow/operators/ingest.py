@@ -183,10 +183,11 @@ def earliest_per_key(
 ) -> DataFrame:
     """One row per key (NULL keys compare equal): the smallest by ``order``.
     A grouped ``min`` of (order, row), combined before the shuffle."""
-    rest = [c for c in columns if c not in keys]
+    place = {c: f"_o{i}" for i, c in enumerate(order)}
+    rest = [c for c in columns if c not in keys and c not in place]
     best = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *rest))
     return df.groupBy(*keys).agg(best.alias("_b")).select(
-        *[F.col(k) if k in keys else F.col(f"_b.{k}") for k in columns]
+        *[F.col(c) if c in keys else F.col(f"_b.{place.get(c, c)}").alias(c) for c in columns]
     )
 
 

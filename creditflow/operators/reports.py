@@ -133,8 +133,10 @@ def audit_incomplete_events(audit: DataFrame) -> DataFrame:
 def duplicate_delivery_report(raw: DataFrame) -> DataFrame:
     """Event keys logged more than once: copies, exact copies, arrival spread
     and distinct payload texts. Full rows are first counted per distinct row
-    (null-safe), so each key then aggregates a handful of rows."""
-    full = raw.groupBy(*raw.columns).agg(
+    (null-safe), so each key then aggregates a handful of rows. Payloads are
+    compared by their SHA-256, so their texts are not shuffled."""
+    hashed = raw.withColumn("payload", F.unhex(F.sha2("payload", 256)))
+    full = hashed.groupBy(*raw.columns).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("published_at").alias("_first"),
         F.max("published_at").alias("_last"),
@@ -450,22 +452,34 @@ def monthly_issuer_rollup(staging: DataFrame) -> DataFrame:
     )
 
 
+def _comparable_text(df: DataFrame, column: str) -> Column:
+    """Text that is equal for equal values of ``column``."""
+    kind = df.schema[column].dataType.typeName()
+    value = F.col(column)
+    if kind == "timestamp":
+        value = F.unix_micros(value)
+    elif kind == "double":
+        value = value + F.lit(0.0)
+    return value.cast("string")
+
+
 def null_profile(df: DataFrame, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
-    """Per column: ordinal, rows, NULLs and exact distinct non-NULL values."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    for c in columns:
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__nulls"))
-        aggs.append(F.count_distinct(c).alias(f"{c}__distinct"))
-    totals = df.agg(*aggs)
-    stack_args = ", ".join(
-        f"'{c}', {i + 1}, `{c}__nulls`, `{c}__distinct`" for i, c in enumerate(columns)
+    """Per column: ordinal, rows, NULLs and exact distinct non-NULL values.
+
+    Rows become (ordinal, value) pairs that are counted before they are
+    shuffled, so no wide row is copied and a frequent value is one row."""
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("ordinal"), _comparable_text(df, c).alias("value")) for i, c in enumerate(columns, 1)])
     )
-    return totals.selectExpr(
-        "_rows", f"stack({len(columns)}, {stack_args}) as (column_name, ordinal, nulls, distinct_values)"
-    ).select(
+    counted = df.select(pairs.alias("p")).groupBy("p.ordinal", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    totals = counted.groupBy("ordinal").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    )
+    names = df.sparkSession.createDataFrame(list(enumerate(columns, 1)), "ordinal int, column_name string")
+    return names.join(totals, "ordinal", "left").select(
         "column_name",
-        F.col("ordinal").cast("int").alias("ordinal"),
-        F.col("_rows").alias("rows"),
-        F.col("nulls").cast("bigint").alias("nulls"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        "ordinal",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_values")],
     )

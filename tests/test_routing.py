@@ -75,7 +75,6 @@ def test_publisher_rejects_falsy_and_invalid_bodies(spark):
 def test_only_one_json_value_is_accepted(spark):
     # Made-up bodies: trailing values, a repeated key, text that closes a bracket.
     bodies = ['{"a":1} {"b":2}', "1 2", "[1] [2]", "true x", "1], [2", '1}, {"v":2', '{"a":1,"a":2}', ' {"a":1} ']
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = [(f"r{i}", T, b) for i, b in enumerate(bodies)]
     df = spark.createDataFrame(rows, "request_id string, received_at timestamp, body string")
     got = {r["request_id"]: r["message"] for r in publish_webhook_bodies(df).collect()}
