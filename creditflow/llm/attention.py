@@ -44,10 +44,11 @@ def tokens_of(text: str | None) -> list[bytes]:
 
 
 class _Places(dict):
-    """Numbers words in the order in which they are first looked up."""
+    """Numbers words in the order in which they are first looked up, after the
+    end and the start sign."""
 
     def __init__(self):
-        super().__init__({_END: 0})
+        super().__init__({_END: 0, None: 1})
         self.new: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
@@ -69,9 +70,9 @@ class WordPieces:
 
     def _forget(self) -> None:
         self.places = _Places()
-        self.pieces = np.array([self.model.eos_id()], np.int32)
-        self.starts, self.lengths = np.zeros(1, np.int64), np.ones(1, np.int64)
-        self.values = np.array([self.known.get(_END, np.nan)])
+        self.pieces = np.array([self.model.eos_id(), self.model.bos_id()], np.int32)
+        self.starts, self.lengths = np.arange(2), np.ones(2, np.int64)
+        self.values = np.array([self.known.get(_END, np.nan), np.nan])
 
     def read(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """Places of the words of each text."""
@@ -89,32 +90,32 @@ class WordPieces:
             self.values = np.r_[self.values, [self.known.get(w, np.nan) for w in new]]
         return found
 
-    def stream(self, places: np.ndarray) -> np.ndarray:
-        """The start sign and the pieces of words one after the other."""
+    def streams(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The start sign and the pieces of each text, all texts one after the
+        other, and how many pieces each text has without the start sign."""
+        start = np.ones(1, np.int64)
+        places = np.concatenate([part for text in texts for part in (start, text)])
         lengths = self.lengths[places]
         ends = np.cumsum(lengths)
         at = np.arange(ends[-1]) + np.repeat(self.starts[places] - ends + lengths, lengths)
-        return np.r_[np.int32(self.model.bos_id()), self.pieces[at]]
+        words = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        return self.pieces[at], np.add.reduceat(lengths, np.cumsum(words) - words) - 1
 
 
-def windows(streams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows over all texts: pieces (one more than ``WINDOW``), which of the
-    predicted ones count, and the text of each window. Every piece but the start
-    sign counts in exactly one window, with ``OVERLAP`` pieces before it at least
-    unless its text begins later."""
-    pieces, counted, owner = [], [], []
+def windows(stream: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows over all texts: pieces (one more than ``WINDOW``) and which of the
+    predicted ones count. Every piece but the start sign counts in exactly one
+    window, with ``OVERLAP`` pieces before it at least unless its text begins
+    later."""
     step = WINDOW - OVERLAP
-    for i, stream in enumerate(streams):
-        size = len(stream) - 1
-        starts = np.arange(0, max(size - WINDOW, 0) + step, step) if size > WINDOW else np.zeros(1, np.int64)
-        at = starts[:, None] + np.arange(WINDOW + 1)
-        valid = at[:, 1:] <= size
-        valid[1:, :OVERLAP] = False
-        some = valid.any(1)
-        pieces.append(stream[np.minimum(at[some], size)])
-        counted.append(valid[some])
-        owner.append(np.full(some.sum(), i))
-    return np.concatenate(pieces), np.concatenate(counted), np.concatenate(owner)
+    many = np.maximum(-((OVERLAP - sizes) // step), 1)
+    nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    begin = np.repeat(np.cumsum(sizes + 1) - sizes - 1, many)[:, None]
+    size = np.repeat(sizes, many)[:, None]
+    at = (nth * step)[:, None] + np.arange(WINDOW + 1)
+    counted = at[:, 1:] <= size
+    counted[nth > 0, :OVERLAP] = False
+    return stream[begin + np.minimum(at, size)], counted
 
 
 @dataclass
@@ -149,12 +150,21 @@ class AttentionModel:
         own = self.explained / self.explained.sum(0)
         return (0.98 * own + 0.02 * shared).astype(np.float32)
 
-    def forward(self, pieces: np.ndarray, chances: np.ndarray) -> tuple:
-        """Probability of the next piece at each place, and what led there."""
-        inward, fade, direct, outward, gate, bias = self.layers
+    def enter(self, x: np.ndarray) -> np.ndarray:
+        """The first dense layers, which look at one piece at a time."""
+        return x @ np.concatenate([self.layers[0], self.layers[2]], axis=1)
+
+    def forward(self, pieces: np.ndarray, chances: np.ndarray, entered: np.ndarray | None = None) -> tuple:
+        """Probability of the next piece at each place, and what led there.
+        ``entered`` may hold ``self.enter`` of all pieces, computed once."""
+        fade, outward, gate, bias = self.layers[1], *self.layers[3:]
         n, width = pieces.shape[0], self.embed.shape[1]
-        x = self.embed[pieces[:, :-1]]
-        qkv = (x.reshape(-1, width) @ inward).reshape(n, WINDOW, 3 * width)
+        read_pieces = pieces[:, :-1].reshape(-1)
+        if entered is None:
+            first = self.enter(self.embed.take(read_pieces, axis=0))
+        else:
+            first = entered.take(read_pieces, axis=0)
+        qkv = first[:, : 3 * width].reshape(n, WINDOW, 3 * width)
         q, k, v = qkv[..., :width] * width**-0.5, qkv[..., width : 2 * width], qkv[..., 2 * width :]
         distance = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
         weights = q @ k.transpose(0, 2, 1)
@@ -162,25 +172,26 @@ class AttentionModel:
         np.exp(np.minimum(weights, 40, out=weights), out=weights)
         total = weights @ np.ones((WINDOW, 1), np.float32)
         read = weights @ v / total
-        hidden = np.tanh(x.reshape(-1, width) @ direct + read.reshape(-1, width) @ outward)
+        hidden = np.tanh(first[:, 3 * width :] + read.reshape(-1, width) @ outward)
         mix = hidden @ gate + bias
         np.exp(np.clip(mix, -40, 40, out=mix), out=mix)
-        mix /= mix.sum(1, keepdims=True)
-        parts = chances[pieces[:, 1:].reshape(-1)] * mix
-        return np.maximum(parts.sum(1), 1e-30), parts, mix, hidden, read, weights, total, q, k, v, x
+        ones = np.ones((mix.shape[1], 1), np.float32)
+        mix /= mix @ ones
+        parts = chances.take(pieces[:, 1:].reshape(-1), axis=0) * mix
+        return np.maximum((parts @ ones)[:, 0], 1e-30), parts, mix, hidden, read, weights, total, q, k, v
 
     def slopes(self, pieces: np.ndarray, counted: np.ndarray, chances: np.ndarray) -> tuple:
         """Slopes of the mean log loss for ``embed`` rows and ``layers``, and the
         share of each distribution in each predicted piece."""
         inward, fade, direct, outward, gate, _ = self.layers
-        p, parts, mix, hidden, read, weights, total, q, k, v, x = self.forward(pieces, chances)
+        p, parts, mix, hidden, read, weights, total, q, k, v = self.forward(pieces, chances)
         weights /= total
         n, width = pieces.shape[0], self.embed.shape[1]
         valid = counted.reshape(-1, 1).astype(np.float32)
         shares = parts / p[:, None] * valid
         d_mix = (mix * valid - shares) / max(valid.sum(), 1)
         d_hidden = (d_mix @ gate.T) * (1 - hidden * hidden)
-        flat = x.reshape(-1, width)
+        flat = self.embed.take(pieces[:, :-1].reshape(-1), axis=0)
         d_read = (d_hidden @ outward.T).reshape(n, WINDOW, width)
         d_weights = d_read @ v.transpose(0, 2, 1)
         d_weights = weights * (d_weights - (weights * d_weights).sum(-1, keepdims=True))
@@ -199,12 +210,12 @@ class AttentionModel:
 
         A word is its pieces and the fact that a new word starts after them, given
         that one starts here."""
-        pieces, counted, _ = windows([words.stream(places) for places in texts])
-        opens = chances[words.opening].sum(0)
+        pieces, counted = windows(*words.streams(texts))
+        opens, entered = chances[words.opening].sum(0), self.enter(self.embed)
         found, opened = [], []
         for at in range(0, len(pieces), 32):
             part = counted[at : at + 32].reshape(-1)
-            chance, _, mix = self.forward(pieces[at : at + 32], chances)[:3]
+            chance, _, mix = self.forward(pieces[at : at + 32], chances, entered)[:3]
             found.append(chance[part])
             opened.append((mix @ opens)[part])
         opened = np.log10(np.concatenate(opened))
@@ -295,7 +306,7 @@ def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2, every: int
             left: list[list[bytes]] = []
 
             def steps(some: list[list[bytes]]) -> list[list[bytes]]:
-                pieces, counted, _ = windows([words.stream(p) for p in words.read(some)])
+                pieces, counted = windows(*words.streams(words.read(some)))
                 for at in range(0, len(pieces), 32):
                     trainer.step(pieces[at : at + 32], counted[at : at + 32])
                 return []
