@@ -15,11 +15,12 @@ by themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.components import connected_components
@@ -126,27 +127,56 @@ def _links_within(frame: pd.DataFrame, shared: int, budget: int) -> pd.DataFrame
     return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
 
-def fingerprint_links(fingerprints: DataFrame, budget: int = 3) -> DataFrame:
+def _turned(code: Column, shared: int, by: int) -> Column:
+    """``code`` with its first ``shared`` bits in place and the others turned
+    left by ``by``."""
+    if not by:
+        return code
+    rest = F.shiftleft(code, shared)
+    turned = F.shiftleft(rest, by).bitwiseOR(F.shiftrightunsigned(rest, 64 - shared - by))
+    if not shared:
+        return turned
+    front = F.shiftleft(F.shiftrightunsigned(code, 64 - shared), 64 - shared)
+    return front.bitwiseOR(F.shiftrightunsigned(turned, shared))
+
+
+def fingerprint_links(fingerprints: DataFrame, budget: int = 3, most_rows: int = 500_000) -> DataFrame:
     """Links ``(a, b)`` that connect all ``doc`` ids whose ``fingerprint``
-    (distinct in the input) differ in at most ``budget`` bits."""
-    width = 64 // (budget + 1)
-    turned = [
-        F.struct(
-            F.lit(k).alias("block"),
-            F.shiftleft("fingerprint", k * width)
-            .bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - k * width) if k else F.lit(0))
-            .alias("code"),
+    (distinct in the input) differ in at most ``budget`` bits.
+
+    A front block that more than ``most_rows`` fingerprints share is not joined
+    in one task. Its other bits are cut into blocks in the same way, so the group
+    splits into smaller ones that agree in more bits, and no link is lost. Each
+    split repeats a row per block, so groups that agree in over half of the bits
+    are joined as they are."""
+    rows = fingerprints.select("doc", F.lit(0).alias("block"), F.col("fingerprint").alias("code"))
+    shared, links = 0, []
+    while True:
+        width = (64 - shared) // (budget + 1)
+        turned = [
+            F.struct(
+                (F.col("block") * (budget + 1) + k).alias("block"), _turned(F.col("code"), shared, k * width).alias("code")
+            )
+            for k in range(budget + 1)
+        ]
+        shared += width
+        rows = (
+            rows.select("doc", F.explode(F.array(*turned)).alias("_t"))
+            .select("doc", "_t.block", "_t.code")
+            .withColumn("front", F.shiftrightunsigned("code", 64 - shared))
         )
-        for k in range(budget + 1)
-    ]
-    front = F.shiftrightunsigned("code", 64 - width)
-    rows = (
-        fingerprints.select("doc", F.explode(F.array(*turned)).alias("_t"))
-        .select("doc", "_t.block", "_t.code")
-        .withColumn("front", front)
-        .repartition("block", "front")
-        .sortWithinPartitions("block", "front")
-    )
+        sizes = rows.groupBy("block", "front").count()
+        large = materialise(sizes.filter(F.col("count") > most_rows).drop("count"), "large-blocks")
+        if shared > 32 or large.isEmpty():
+            links.append(_joined_blocks(rows, shared, budget))
+            return reduce(DataFrame.unionByName, links)
+        links.append(_joined_blocks(rows.join(large, ["block", "front"], "left_anti"), shared, budget))
+        rows = materialise(rows.join(large, ["block", "front"], "left_semi").drop("front"), "split-blocks")
+
+
+def _joined_blocks(rows: DataFrame, shared: int, budget: int) -> DataFrame:
+    """Links among the rows of equal ``block`` and ``front``, the first
+    ``shared`` bits of ``code``."""
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -158,12 +188,13 @@ def fingerprint_links(fingerprints: DataFrame, budget: int = 3) -> DataFrame:
             if ends.all() and held and (held[-1][["block", "front"]].iloc[-1] == last[["block", "front"]]).all():
                 held.append(batch)
                 continue
-            yield _links_within(pd.concat([*held, batch[~ends]]), width, budget)
+            yield _links_within(pd.concat([*held, batch[~ends]]), shared, budget)
             held = [batch[ends]]
         if held:
-            yield _links_within(pd.concat(held), width, budget)
+            yield _links_within(pd.concat(held), shared, budget)
 
-    return rows.mapInPandas(join, "a long, b long")
+    grouped = rows.select("doc", "block", "code", "front").repartition("block", "front")
+    return grouped.sortWithinPartitions("block", "front").mapInPandas(join, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, budget: int = 3, seed: int = 42) -> DataFrame:
