@@ -34,7 +34,6 @@ from creditflow.llm.storage import materialise
 _A_TO_Z = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _END = b""
 WINDOW, OVERLAP = 32, 4
-STRETCH = 10
 _BLOCK = 65_536
 
 
@@ -128,7 +127,7 @@ class AttentionModel:
     layers: list[np.ndarray]
 
     @classmethod
-    def start(cls, vocabulary: int, width: int = 16, mixed: int = 24, seed: int = 3) -> AttentionModel:
+    def start(cls, vocabulary: int, width: int = 16, mixed: int = 32, seed: int = 3) -> AttentionModel:
         chance = np.random.default_rng(seed)
         draw = lambda *shape: chance.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
         layers = [
@@ -231,7 +230,7 @@ class AttentionModel:
 class Trainer:
     """Gradient steps with per-weight rates on one copy of the model."""
 
-    def __init__(self, model: AttentionModel, rate: float = 0.05, blend: int = 32):
+    def __init__(self, model: AttentionModel, rate: float = 0.05, blend: int = 16):
         self.model, self.rate, self.blend = model, rate, blend
         self.seen, self.steps = 0, 0
         self.squares = [np.full_like(w, 1e-8) for w in model.layers]
@@ -277,17 +276,11 @@ def _texts(batch: pd.Series, most: int = 200) -> Iterator[tuple[int, list[list[b
         yield at, [tokens_of(t) for t in batch[at : at + most]]
 
 
-def stretches(words: list[bytes], every: int) -> list[list[bytes]]:
-    """One stretch of words in ``every``, from the beginning to the end."""
-    return [words[i : i + STRETCH] for i in range(0, len(words), STRETCH * every)]
-
-
-def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2, every: int = 16) -> AttentionModel:
-    """Train on the texts of ``docs``: one stretch in ``every``, evenly over all of
-    every text. Each round takes its share of the documents, and each core trains one
-    copy on its part. Copies are averaged
-    by weight of what they saw, in blocks and in two steps, so that no task and
-    not the driver meets all copies at once."""
+def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2) -> AttentionModel:
+    """Train on every word of the texts of ``docs``, each once. Each round takes its
+    share of the documents, and each core trains one copy on its part. Copies are
+    averaged by weight of what they saw, in blocks and in two steps, so that no task
+    and not the driver meets all copies at once."""
     size = sentencepiece.SentencePieceProcessor(model_proto=vocabulary).vocab_size()
     model = AttentionModel.start(size)
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -303,21 +296,15 @@ def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2, every: int
 
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             trainer, words = Trainer(at_start), WordPieces(vocabulary)
-            left: list[list[bytes]] = []
-
-            def steps(some: list[list[bytes]]) -> list[list[bytes]]:
-                pieces, counted = windows(*words.streams(words.read(some)))
-                for at in range(0, len(pieces), 32):
-                    trainer.step(pieces[at : at + 32], counted[at : at + 32])
-                return []
-
+            chance = np.random.default_rng(turn)
             for batch in batches:
-                for text in batch["text"]:
-                    left += stretches(tokens_of(text), every)
-                    if len(left) >= 2000:
-                        left = steps(left)
-            if left:
-                steps(left)
+                for _, texts in _texts(batch["text"]):
+                    pieces, counted = windows(*words.streams(words.read(texts)))
+                    # Mixed, so that a step doesn't follow a single text.
+                    order = chance.permutation(len(pieces))
+                    for at in range(0, len(order), 64):
+                        some = order[at : at + 64]
+                        trainer.step(pieces[some], counted[some])
             trainer.settle()
             if trainer.seen:
                 flat = np.concatenate([w.astype(np.float32).reshape(-1) for w in parts(trainer.model)])
