@@ -55,16 +55,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     of ``matched_items``, though its windows hit. Without items or documents
     nothing is hit.
 
-    Joined tokens are 64-bit hashes of fully lower-cased words, which may only
-    add candidates; the exact comparison at the end decides."""
+    Joined tokens are 64-bit hashes of the words that the exact comparison at the
+    end reads, so equal words always meet; equal hashes of different words only add
+    candidates."""
     windows = materialise(item_windows(items, window), "benchmark-windows")
     tokens = docs.select(
         F.xxhash64("doc_id", "text").alias("_row"),
-        F.posexplode(_words(F.lower("text"))).alias("_pos", "_word"),
+        F.posexplode(_words(ascii_lower("text"))).alias("_pos", "_word"),
     ).select("_row", "_pos", _token(F.col("_word")).alias("_token"))
 
     placed = windows.select("words", "item_ids", F.posexplode("words").alias("_at", "_word")).select(
-        "words", "item_ids", "_at", _token(F.lower("_word")).alias("_token")
+        "words", "item_ids", "_at", _token(F.col("_word")).alias("_token")
     )
     vocabulary = broadcast_if_small(placed.select("_token").distinct(), 8)
     frequency = tokens.join(vocabulary, "_token").groupBy("_token").agg(F.count(F.lit(1)).alias("_n"))
