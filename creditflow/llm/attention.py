@@ -33,7 +33,7 @@ from creditflow.llm.storage import materialise
 
 _A_TO_Z = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _END = b""
-WINDOW, OVERLAP = 32, 4
+WINDOW, OVERLAP = 32, 16
 _BLOCK = 65_536
 
 
@@ -101,19 +101,19 @@ class WordPieces:
         return self.pieces[at], np.add.reduceat(lengths, np.cumsum(words) - words) - 1
 
 
-def windows(stream: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows(stream: np.ndarray, sizes: np.ndarray, overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray]:
     """Windows over all texts: pieces (one more than ``WINDOW``) and which of the
     predicted ones count. Every piece but the start sign counts in exactly one
-    window, with ``OVERLAP`` pieces before it at least unless its text begins
+    window, with ``overlap`` pieces before it at least unless its text begins
     later."""
-    step = WINDOW - OVERLAP
-    many = np.maximum(-((OVERLAP - sizes) // step), 1)
+    step = WINDOW - overlap
+    many = np.maximum(-((overlap - sizes) // step), 1)
     nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
     begin = np.repeat(np.cumsum(sizes + 1) - sizes - 1, many)[:, None]
     size = np.repeat(sizes, many)[:, None]
     at = (nth * step)[:, None] + np.arange(WINDOW + 1)
     counted = at[:, 1:] <= size
-    counted[nth > 0, :OVERLAP] = False
+    counted[nth > 0, :overlap] = False
     return stream[begin + np.minimum(at, size)], counted
 
 
@@ -299,7 +299,8 @@ def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2) -> Attentio
             chance = np.random.default_rng(turn)
             for batch in batches:
                 for _, texts in _texts(batch["text"]):
-                    pieces, counted = windows(*words.streams(words.read(texts)))
+                    # Little overlap, as the model also has to learn from short beginnings.
+                    pieces, counted = windows(*words.streams(words.read(texts)), overlap=4)
                     # Mixed, so that a step doesn't follow a single text.
                     order = chance.permutation(len(pieces))
                     for at in range(0, len(order), 64):
