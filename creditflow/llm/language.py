@@ -25,7 +25,6 @@ from creditflow.llm.labelled import sample_by_label
 _LETTER = re.compile(r"[^\W\d_]")
 _WORD_START = "▁"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-LONGEST_PIECE = 8
 LONGEST_WORD = 48
 
 
@@ -46,38 +45,40 @@ def _codes(words: list[str]) -> np.ndarray:
 
 class Pieces:
     """Numbers of the vocabulary's pieces, found by a hash of their characters.
-    Place 0 stands for a single character that is no piece."""
+    Pieces with capitals are left out, as no word has any. Place 0 stands for a
+    single character that is no piece."""
 
     def __init__(self, vocabulary: list[str]):
         hashes = {}
-        for piece in vocabulary:
-            if 0 < len(piece) <= LONGEST_PIECE:
-                hashes.setdefault(int(self.hashes(_codes([piece]), len(piece))[0, 0]), len(hashes) + 1)
+        usable = [piece for piece in vocabulary if piece and piece == piece.lower()]
+        self.longest = max(map(len, usable))
+        for piece in usable:
+            *_, whole = self.hashes(_codes([piece]), len(piece))
+            hashes.setdefault(int(whole[0, 0]), len(hashes) + 1)
         self.sorted = np.array(sorted(hashes), np.uint64)
         self.numbers = np.array([hashes[h] for h in sorted(hashes)], np.int64)
         self.size = len(hashes) + 1
 
     @staticmethod
-    def hashes(codes: np.ndarray, length: int) -> np.ndarray:
-        """Hash of every substring of ``length`` characters."""
-        count = codes.shape[1] - length + 1
-        value = np.zeros((len(codes), count), np.uint64)
-        for k in range(length):
-            value = (value ^ codes[:, k : k + count]) * _FACTOR
+    def hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+        """Hashes of every substring of one character, of two and so on."""
+        width = codes.shape[1]
+        value = np.zeros_like(codes)
+        for k in range(min(longest, width)):
+            value = (value[:, : width - k] ^ codes[:, k:]) * _FACTOR
             value ^= value >> np.uint64(29)
-        return value
+            yield value
 
     def lattice(self, codes: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
         """Edges ``(start, end, words, pieces)`` of the words' segmentations, by
         start: which words have a piece there, and which one."""
         found = {}
-        for length in range(1, min(LONGEST_PIECE, codes.shape[1]) + 1):
-            hashed = self.hashes(codes, length)
+        for length, hashed in enumerate(self.hashes(codes, self.longest), 1):
             at = np.minimum(np.searchsorted(self.sorted, hashed), len(self.sorted) - 1)
             found[length] = np.where(self.sorted[at] == hashed, self.numbers[at], 0)
         edges = []
         for start in range(codes.shape[1]):
-            for length in range(1, min(LONGEST_PIECE, codes.shape[1] - start) + 1):
+            for length in range(1, min(self.longest, codes.shape[1] - start) + 1):
                 pieces = found[length][:, start]
                 words = np.arange(len(codes)) if length == 1 else np.flatnonzero(pieces)
                 if len(words):
