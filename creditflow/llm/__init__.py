@@ -13,6 +13,9 @@ source, n_chars``) or of web pages (``page_id, url, html``):
 * ``attention``      - language-model score from a small attention model
 * ``page_text``      - main text of web pages
 * ``language``       - language identification
+* ``vector_search``  - exact search for the largest inner products
+* ``spelling``       - spelling variants of the corpus's words
+* ``filter_audit``   - what document filters remove, alone and in every order
 
 ``queries`` applies each of them to the tables of a folder.
 """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditflow.llm.attention import score_texts
 from creditflow.llm.contamination import find_contamination
 from creditflow.llm.factorisation import score_quality
+from creditflow.llm.filter_audit import audit_filters, check_documents
 from creditflow.llm.labelled import in_fold
 from creditflow.llm.language import identify_language
 from creditflow.llm.line_rules import apply_line_rules
@@ -22,6 +23,7 @@ from creditflow.llm.mixing import mix_sources
 from creditflow.llm.page_text import extract_page_text
 from creditflow.llm.simhash import near_duplicates
 from creditflow.llm.toxicity import score_toxicity
+from creditflow.llm.vector_search import search_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -124,3 +126,29 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product with every twentieth one,
+    on components rounded down to steps of 1/64. Embeddings with a NULL or
+    non-finite component are left out."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.when(finite, steps).alias("vector"))
+    return search_vectors(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order they can run
+    in, good and toxic documents apart."""
+    checked = check_documents(_table(spark, tables_dir, "documents"))
+    labels = _table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("_doc"))
+    labels = labels.agg(F.min("quality").alias("quality"), F.min("toxic").alias("toxic"))
+    labelled = checked.join(labels, F.col("doc_id") == F.col("_doc"), "left")
+    checks = {"A": "too_short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "repeated"}
+    return audit_filters(
+        labelled.withColumn("source", F.coalesce("source", F.lit(""))),
+        "source",
+        {letter: F.col(name) for letter, name in checks.items()},
+        {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1},
+    )
