@@ -126,9 +126,10 @@ def check_documents(docs: DataFrame) -> DataFrame:
         F.col("text").rlike("[#$%&*|]").alias("symbols"),
     )
     checked = materialise(checked, "checked-documents")
-    # Only texts that recur are joined, and a hot one is a single row here.
+    # Only texts that recur are joined. They are written first, so that Spark can
+    # split the rows of a text that very many documents have.
     firsts = checked.groupBy("_text").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
-    firsts = firsts.filter("_first < _last").drop("_last")
+    firsts = materialise(firsts.filter("_first < _last").drop("_last"), "repeated-texts")
     repeated = F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False)).alias("repeated")
     return checked.join(firsts, "_text", "left").select(
         "doc_id", "source", "too_short", "repetitive", "shouting", "symbols", repeated
