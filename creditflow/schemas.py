@@ -66,6 +66,10 @@ AUDIT_SCHEMA = struct(
     ("created_at", TS),
 )
 
+BATCHES_SCHEMA = struct(("batch_id", L), ("started_at", TS), ("finished_at", TS))
+
+AUDIT_BATCHES_SCHEMA = struct(("audit_id", S), ("batch_id", L))
+
 # The 26 evaluation fields: column name, JSON path inside the envelope's
 # business payload, and type. Paths are case-sensitive; categories[0] is the
 # first retailer category.
@@ -173,4 +177,6 @@ BASE_TABLE_SCHEMAS = {
     "staging_state": STAGING_SCHEMA,
     "quarantine_log": QUARANTINE_SCHEMA,
     "audit_log": AUDIT_SCHEMA,
+    "consumer_batches": BATCHES_SCHEMA,
+    "audit_batches": AUDIT_BATCHES_SCHEMA,
 }

@@ -72,6 +72,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{workspace_root(spark)}/creditflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to the session's shared folder and read it back.
+
+    Later steps reuse the rows instead of computing them again, and survive the
+    loss of an executor."""
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class _Fs:
     """Minimal file-system access through Hadoop, so paths may be local,
     HDFS or object stores alike."""
