@@ -18,6 +18,7 @@ from creditflow.functions.casts import safe_timestamp
 from creditflow.functions.json import (
     has_key,
     is_json_null,
+    is_json_string,
     json_node,
     json_scalar,
     looks_like_object,
@@ -70,8 +71,7 @@ def event_time(v: Column) -> Column:
     """The envelope's event_timestamp as an instant: NULL when absent, JSON
     null, not a string or not a valid time."""
     node = json_node(v, "$.event_timestamp")
-    is_text = F.schema_of_variant(node) == F.lit("STRING")
-    return F.when(is_text, safe_timestamp(F.try_variant_get(node, "$", "string")))
+    return F.when(is_json_string(node), safe_timestamp(F.try_variant_get(node, "$", "string")))
 
 
 def _event_time_invalid(v: Column) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.functions.json import json_node, parse_json_text
+from creditflow.functions.json import json_node, parse_marked
 from creditflow.functions.time import duration_ms, month_start, seconds_between, utc_date, week_start_monday
 from creditflow.operators.analytics import count_status
 from creditflow.operators.ingest import EVENT_KEY, earliest_per_key
@@ -194,7 +194,7 @@ def cast_failure_report(versions: DataFrame) -> DataFrame:
 def schema_drift_keys(raw: DataFrame) -> DataFrame:
     """Top-level keys of the business payload: rows carrying each key, JSON
     nulls, whether the schema knows it, and its first appearance."""
-    v = parse_json_text(F.col("payload"))
+    v = parse_marked(F.col("payload"))
     inner = F.try_variant_get(v, "$.payload", "map<string,variant>")
     entries = raw.select(
         "published_at",

@@ -22,15 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.casts import safe_double, safe_long, safe_timestamp
-from creditflow.functions.json import json_node, json_scalar, parse_json_text
+from creditflow.functions.json import json_scalar, parse_json_text
 from creditflow.functions.time import instant
 from creditflow.schemas import EVALUATION_COLUMNS, EVALUATION_FIELDS, STAGING_COLUMNS
 
 DEFAULT_AS_OF = datetime.fromisoformat("2026-07-01T00:00:00+00:00")
 
-_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
 def _typed_field(v: Column, path: str, kind: str) -> Column:
     text = json_scalar(v, path)
     if kind == "string":
@@ -40,12 +37,7 @@ def _typed_field(v: Column, path: str, kind: str) -> Column:
     if kind == "double":
         return safe_double(text)
     if kind == "bigint":
-        # A JSON number read as text loses its written form inside a VARIANT
-        # (910.0 reads as 910), so a number must be an integer type to count.
-        node_kind = F.schema_of_variant(json_node(v, path))
-        return F.when(node_kind.isin(*_INTEGER_KINDS), text.try_cast("bigint")).when(
-            node_kind == F.lit("STRING"), safe_long(text)
-        )
+        return safe_long(text)
     raise ValueError(f"unknown field type {kind}")
 
 

@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.json import json_node, json_scalar, looks_like_object, parse_json_text
+from creditflow.functions.json import (
+    bind,
+    json_node,
+    json_number,
+    json_scalar,
+    json_text,
+    looks_like_object,
+    mark_numbers,
+    parse_marked,
+)
 from creditflow.schemas import MSG_BAD_PUSH_BODY, MSG_EMPTY_BODY, MSG_MISSING_DATA, MSG_UNDECODABLE_DATA
 
 # ISO-8601 with microseconds and a numeric UTC offset.
@@ -20,25 +29,34 @@ _BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
 
 
 def single_json_value(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON value (blanks around it
-    allowed), else NULL.
+    """VARIANT of ``text``, with marked numbers, when it is exactly one JSON value
+    (blanks around it allowed), else NULL."""
+    return _single_value(mark_numbers(text))
+
+
+def _single_value(text: Column) -> Column:
+    """VARIANT of ``text`` when it is exactly one JSON value, else NULL.
 
     The parser ignores what follows a value, so the text is parsed inside an
     array, which must then have one element, and inside an object, which rejects
     text that closes the array itself."""
-    in_array = parse_json_text(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = parse_json_text(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    single = in_object.isNotNull() & json_node(in_array, "$[1]").isNull()
-    return F.when(single, json_node(in_array, "$[0]"))
+
+    def value(text: Column) -> Column:
+        in_object = parse_marked(F.concat(F.lit('{"v":'), text, F.lit("}")))
+        in_array = parse_marked(F.concat(F.lit("["), text, F.lit("]")))
+        alone = lambda v: F.when(json_node(v, "$[1]").isNull(), json_node(v, "$[0]"))
+        return F.when(in_object.isNotNull(), bind(in_array, alone))
+
+    return bind(text, value)
 
 
 def outbox_to_envelopes(outbox: DataFrame) -> DataFrame:
     """``(event_id, envelope)``: the five-key JSON envelope of each outbox row.
 
     NULL columns keep their key with JSON null; the business payload is
-    embedded as the JSON object it is stored as (text kept verbatim, so no
-    number or string is rewritten); a payload that is not valid JSON is
-    embedded as null."""
+    embedded as the JSON object it is stored as, so no number or string is
+    rewritten. Its line breaks become blanks: an envelope is one line of text. A
+    payload that is not exactly one JSON value is embedded as null."""
     header = F.to_json(
         F.struct(
             F.col("event_id"),
@@ -48,9 +66,8 @@ def outbox_to_envelopes(outbox: DataFrame) -> DataFrame:
         ),
         {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS, "timeZone": "UTC"},
     )
-    payload = F.when(parse_json_text(F.col("payload")).isNotNull(), F.col("payload")).otherwise(
-        F.lit("null")
-    )
+    one_line = F.translate("payload", "\r\n", "  ")
+    payload = F.when(single_json_value(F.col("payload")).isNotNull(), one_line).otherwise(F.lit("null"))
     envelope = F.concat(
         F.expr("substring(_header, 1, length(_header) - 1)"),
         F.lit(',"payload":'),
@@ -67,18 +84,13 @@ def publish_webhook_bodies(requests: DataFrame) -> DataFrame:
 
     Rejected ('empty body', message NULL): not exactly one JSON value, or a
     falsy one ({}, [], "", 0, false, null). Accepted bodies are re-serialised
-    as compact UTF-8 JSON (non-ASCII kept as is)."""
+    as compact UTF-8 JSON, non-ASCII characters and numbers as they were written."""
     parsed = requests.select(
         "request_id", "received_at", single_json_value(F.col("body")).alias("_v")
     )
-    compact = F.to_json(F.col("_v"))
-    kind = F.schema_of_variant(F.col("_v"))
-    is_number = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith(
-        "DECIMAL"
-    )
-    falsy = compact.isin("{}", "[]", '""', "false", "null") | (
-        is_number & (F.try_variant_get(F.col("_v"), "$", "double") == F.lit(0.0))
-    )
+    compact = json_text(F.col("_v"))
+    is_zero = json_number(F.col("_v")).try_cast("double") == 0
+    falsy = compact.isin("{}", "[]", '""', "false", "null") | F.coalesce(is_zero, F.lit(False))
     accepted = F.col("_v").isNotNull() & ~F.coalesce(falsy, F.lit(False))
     return parsed.select(
         "request_id",
@@ -97,7 +109,8 @@ def decode_push_requests(requests: DataFrame) -> DataFrame:
     failing test wins: body not an object with an object ``message``; data
     absent, not a string or empty; data not base64 (line breaks and missing
     padding tolerated) of valid UTF-8."""
-    wrapped = requests.withColumn("_v", single_json_value(F.col("body")))
+    # Nothing of the wrapper is a number, so its numbers need no marks.
+    wrapped = requests.withColumn("_v", _single_value(F.col("body")))
     message_node = json_node(F.col("_v"), "$.message")
     body_ok = (
         F.col("_v").isNotNull()
