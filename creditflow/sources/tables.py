@@ -22,7 +22,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -108,6 +108,23 @@ class _Fs:
         p, fs = self._path(path)
         fs.create(p, True).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        p, fs = self._path(path)
+        out = fs.create(p, True)
+        out.write(bytearray(text, "utf-8"))
+        out.close()
+
+    def read_text(self, path: str) -> str:
+        p, fs = self._path(path)
+        source = fs.open(p)
+        text = self._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        source.close()
+        return text
+
+    def delete(self, path: str) -> None:
+        p, fs = self._path(path)
+        fs.delete(p, True)
+
 
 class TableStore:
     """Tables written by the pipeline, under ``root``."""
@@ -116,6 +133,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = _Fs(spark)
+        self._made: set[tuple[str, int]] = set()  # versions written by this object
 
     # ------------------------------------------------------------- layout
     def path(self, name: str) -> str:
@@ -233,8 +251,18 @@ class TableStore:
         for name, (df, partition_ts) in tables.items():
             write_table(df, f"{base}/{name}", partition_ts)
         self.fs.touch(f"{base}/{COMMIT_MARKER}")
+        self._made.add((group, version))
         return version
 
+    def drop_versions(self, group: str, before: int) -> int:
+        """Remove the versions of ``group`` under ``before`` that this object has
+        written at a given number; returns how many. Readers must have left them."""
+        old = {(g, v) for g, v in self._made if g == group and v < before}
+        for _, version in old:
+            self.fs.delete(f"{self.path(group)}/v={version}")
+        self._made -= old
+        return len(old)
+
     def write_snapshot(
         self,
         name: str,
@@ -260,25 +288,25 @@ class TableStore:
 
 def write_table(
     df: DataFrame, path: str, partition_ts: str | None = None, cluster_by: Iterable[str] = ()
-) -> None:
-    """Replace the table at ``path``; optionally partition it by the UTC date
-    of ``partition_ts`` and sort each file by the clustering columns.
+) -> int:
+    """Replace the table at ``path`` and return its number of rows; optionally
+    partition it by the UTC date of ``partition_ts`` and sort each file by the
+    clustering columns.
 
     Rows are range-partitioned on (date, clustering columns), so a date that
     holds a large share of the rows is split over several tasks instead of
     landing in one."""
-    cluster = list(cluster_by)
-    writer_df = df
+    keys = list(cluster_by)
+    dates = []
     if partition_ts is not None:
-        date_col = f"{partition_ts}_date"
-        writer_df = df.withColumn(date_col, utc_date(partition_ts))
-        keys = [date_col, *cluster]
-        writer_df = writer_df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        writer_df.write.mode("overwrite").partitionBy(date_col).parquet(path)
-    else:
-        if cluster:
-            writer_df = writer_df.repartitionByRange(*cluster).sortWithinPartitions(*cluster)
-        writer_df.write.mode("overwrite").parquet(path)
+        dates = [f"{partition_ts}_date"]
+        df = df.withColumn(dates[0], utc_date(partition_ts))
+    if dates or keys:
+        df = df.repartitionByRange(*dates, *keys).sortWithinPartitions(*dates, *keys)
+    # Counted last, as Spark reads what comes before a range partitioning twice.
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*dates).parquet(path)
+    return written.get["rows"]
 
 
 def local_path(path: str) -> str:
@@ -290,6 +318,7 @@ __all__ = [
     "COMMIT_MARKER",
     "TableStore",
     "local_path",
+    "materialise",
     "new_run_folder",
     "read_table",
     "workspace_root",

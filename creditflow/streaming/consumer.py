@@ -6,14 +6,19 @@ micro-batch, in order:
 1. decode and route every delivery; record its outcome;
 2. quarantine and audit rejections (deduplicated against earlier batches);
 3. append accepted events that are new to the raw log (null-safe anti-join
-   against the base log and earlier batches) and audit ``raw_insert``;
+   against the keys delivered so far) and audit ``raw_insert``;
 4. merge the batch's latest versions into staging (NULL timestamps lowest,
-   ties keep the stored row, ``ingested_at`` = arrival) as a new committed
-   snapshot, and audit ``staging_merge``;
+   ties keep the stored row, ``ingested_at`` = arrival), and audit
+   ``staging_merge``;
 5. maintain the daily analytics and KPI state incrementally from the merge's
    changes (the old row leaves its group, the new row joins its group) and
    audit ``analytics_refresh``;
-6. rebuild the ML tables from the new snapshot and audit ``ml_refresh``.
+6. bring the ML tables up to date with staging and audit ``ml_refresh``.
+
+Cost. The delivered keys, staging and the tables with a row for each evaluation are
+split into buckets by key. A batch reads and writes only the buckets that its events
+belong to, never the raw log or a whole table. Buckets that a newer version has
+replaced are removed once neither a reader nor a replay can need them.
 
 Replay safety. Every write of batch ``b`` goes to a folder or version named
 by ``b`` and is overwritten when ``b`` is replayed after a failure; the
@@ -35,6 +40,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StructField, Struc
 from creditflow.functions.time import duration_ms, utc_date
 from creditflow.operators import ingest as ig
 from creditflow.operators import staging as st
+from creditflow.operators.analytics import analytics_detail
 from creditflow.operators.features import ml_features, ml_online, ml_training
 from creditflow.schemas import (
     AUDIT_SCHEMA,
@@ -45,6 +51,7 @@ from creditflow.schemas import (
     STAGING_SCHEMA,
     SUCCESS_STEPS,
 )
+from creditflow.sources.buckets import BucketedTables
 from creditflow.sources.codecs import decode_push_requests
 from creditflow.sources.tables import TableStore
 
@@ -176,6 +183,23 @@ DAILY_STATE_SCHEMA = StructType(
 )
 
 
+KEY_SCHEMA = StructType([RAW_SCHEMA[k] for k in ig.EVENT_KEY])
+
+
+def _detail_tables(staging: DataFrame) -> dict[str, DataFrame]:
+    return {"analytics_detail": analytics_detail(staging)}
+
+
+def _ml_tables(staging: DataFrame) -> dict[str, DataFrame]:
+    features = ml_features(staging)
+    return {
+        "ml_features": features,
+        "ml_training": ml_training(features),
+        # Buckets go by evaluation, which the online features have too.
+        "ml_online": ml_online(features),
+    }
+
+
 class PushConsumer:
     """State and per-batch logic of the push consumer (see module doc)."""
 
@@ -189,13 +213,21 @@ class PushConsumer:
     ):
         self.spark = spark
         self.store = store
-        self.base_raw = base_raw
         self.fail_after = fail_after
-        if store.current_version("staging") is None:
-            # Version 1 holds the starting state; batch b reads v=b+1 and writes v=b+2.
-            store.write_versions("staging", {"data": (base_staging.select(*STAGING_COLUMNS), None)})
-            state = daily_state_from_staging(base_staging)
-            store.write_versions("daily_state", {"data": (state, None)})
+        self.delivered = BucketedTables(store, "delivered", ig.EVENT_KEY)
+        self.staging = BucketedTables(store, "staging", ["evaluation_id"])
+        self.detail = BucketedTables(store, "detail", ["evaluation_id"])
+        self.ml = BucketedTables(store, "ml", ["evaluation_id"])
+        # Version 1 holds the starting state; batch b reads v=b+1 and writes v=b+2.
+        if not self.delivered.exists(1):
+            self.delivered.create({"keys": base_raw.select(*ig.EVENT_KEY).distinct()}, base_raw.count())
+        if not self.ml.exists(1):
+            rows = base_staging.count()
+            self.staging.create({"staging": base_staging.select(*STAGING_COLUMNS)}, rows)
+            staging = self.staging.read("staging", STAGING_SCHEMA, 1)
+            store.write_versions_at("daily_state", 1, {"data": (daily_state_from_staging(staging), None)})
+            self.detail.create(_detail_tables(staging), rows)
+            self.ml.create(_ml_tables(staging), rows)
 
     # ---------------------------------------------------------- helpers
     def _log_without(self, name: str, schema: StructType, batch_id: int) -> DataFrame:
@@ -241,15 +273,15 @@ class PushConsumer:
             self._check(batch_id, "quarantine")
 
             # Accepted events new to the raw log.
-            seen = self.base_raw.select(*ig.EVENT_KEY).unionByName(
-                self._log_without("raw", RAW_SCHEMA, batch_id).select(*ig.EVENT_KEY)
-            )
-            accepted = ig.dedup_deliveries(routed.filter(F.col("error_stage").isNull()), seen).persist(
-                StorageLevel.MEMORY_AND_DISK
-            )
+            valid = routed.filter(F.col("error_stage").isNull())
+            key_buckets = self.delivered.touched(batch_id + 1, valid)
+            seen = self.delivered.read("keys", KEY_SCHEMA, batch_id + 1, key_buckets)
+            accepted = ig.dedup_deliveries(valid, seen).persist(StorageLevel.MEMORY_AND_DISK)
             held.append(accepted)
             raw_rows = ig.raw_rows(accepted)
             store.append("raw", raw_rows, "published_at", tag)
+            keys = seen.unionByName(accepted.select(*ig.EVENT_KEY))
+            self.delivered.rewrite(batch_id + 2, {"keys": keys}, key_buckets)
             self._audit(batch_id, "raw_insert", ig.success_audit_rows(accepted, SUCCESS_STEPS[:1]))
             self._check(batch_id, "raw_insert")
 
@@ -260,10 +292,11 @@ class PushConsumer:
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
             held.append(source)
-            target = store.read_snapshot("staging", STAGING_SCHEMA, batch_id + 1)
+            buckets = self.staging.touched(batch_id + 1, source)
+            target = self.staging.read("staging", STAGING_SCHEMA, batch_id + 1, buckets)
             merged, changes = merge_with_changes(target, source)
-            store.write_versions_at("staging", batch_id + 2, {"data": (merged, "update_timestamp")})
-            staging = store.read_snapshot("staging", STAGING_SCHEMA, batch_id + 2)
+            self.staging.rewrite(batch_id + 2, {"staging": merged}, buckets)
+            staging = self.staging.read("staging", STAGING_SCHEMA, batch_id + 2, buckets)
             self._audit(batch_id, "staging_merge", ig.success_audit_rows(accepted, SUCCESS_STEPS[1:2]))
             self._check(batch_id, "staging_merge")
 
@@ -272,20 +305,16 @@ class PushConsumer:
             old = changes.filter(F.col("_old").isNotNull()).select(*_contributions("_old", -1))
             new = changes.select(*_contributions("_new", 1))
             new_state = add_deltas(state, old.unionByName(new))
-            last_arrival = store.read_log("outcomes", OUTCOME_SCHEMA).agg(F.max("received_at")).first()[0]
             store.write_versions_at("daily_state", batch_id + 2, {"data": (new_state, None)})
             state_now = store.read_snapshot("daily_state", DAILY_STATE_SCHEMA, batch_id + 2)
+            last_arrival = routed.agg(F.max("received_at")).first()[0]
+            if batch_id > 0:
+                before = self.spark.read.parquet(f"{store.path('analytics')}/v={batch_id + 1}/analytics_kpis")
+                last_arrival = max(filter(None, [last_arrival, before.first()["generated_at"]]), default=None)
             store.write_versions_at(
                 "analytics",
                 batch_id + 2,
                 {
-                    "analytics_detail": (
-                        staging.withColumn(
-                            "evaluation_duration_ms",
-                            duration_ms("evaluation_start_ts", "evaluation_end_ts"),
-                        ),
-                        "update_timestamp",
-                    ),
                     "analytics_daily": (daily_from_state(state_now), None),
                     "analytics_kpis": (
                         kpis_from_state(state_now, F.lit(last_arrival).cast("timestamp")),
@@ -293,22 +322,20 @@ class PushConsumer:
                     ),
                 },
             )
+            self.detail.rewrite(batch_id + 2, _detail_tables(staging), buckets)
             self._audit(batch_id, "analytics_refresh", ig.success_audit_rows(accepted, SUCCESS_STEPS[2:3]))
             self._check(batch_id, "analytics_refresh")
 
-            # ML tables from the new snapshot.
-            features = ml_features(staging)
-            store.write_versions_at(
-                "ml",
-                batch_id + 2,
-                {
-                    "ml_features": (features, "update_timestamp"),
-                    "ml_training": (ml_training(features), None),
-                    "ml_online": (ml_online(features), "update_timestamp"),
-                },
-            )
+            # ML tables of the evaluations that the batch may have changed.
+            self.ml.rewrite(batch_id + 2, _ml_tables(staging), buckets)
             self._audit(batch_id, "ml_refresh", ig.success_audit_rows(accepted, SUCCESS_STEPS[3:4]))
             self._check(batch_id, "ml_refresh")
+
+            # A replay of this batch reads the version before its own.
+            for tables in (self.delivered, self.staging, self.detail, self.ml):
+                tables.drop_unused(batch_id + 1, batch_id + 2)
+            for group in ("daily_state", "analytics"):
+                store.drop_versions(group, batch_id + 1)
         except Exception as failure:
             self.record_failure(batch_id, routed, str(failure))
             raise
@@ -387,20 +414,22 @@ def run_push_consumer(
 def consumer_tables(store: TableStore) -> dict[str, DataFrame]:
     """The consumer's outputs as they stand: outcomes, appended raw,
     quarantine and audit rows, current staging and derived tables."""
-    spark = store.spark
-    version = store.current_version("staging")
     out = {
         "outcomes": store.read_log("outcomes", OUTCOME_SCHEMA),
         "raw": store.read_log("raw", RAW_SCHEMA),
         "quarantine": store.read_log("quarantine", QUARANTINE_SCHEMA),
         "audit": store.read_log("audit", AUDIT_SCHEMA),
-        "staging": store.read_snapshot("staging", STAGING_SCHEMA, version),
     }
+    empty = store.spark.createDataFrame([], STAGING_SCHEMA)
+    for group, tables in {"staging": {"staging": empty}, "detail": _detail_tables(empty), "ml": _ml_tables(empty)}.items():
+        held = BucketedTables(store, group, ["evaluation_id"])
+        version = held.current_version()
+        out |= {name: held.read(name, df.schema, version) for name, df in tables.items()}
     a = store.current_version("analytics")
     if a is not None:
         base = f"{store.path('analytics')}/v={a}"
-        out["analytics_daily"] = spark.read.parquet(f"{base}/analytics_daily")
-        out["analytics_kpis"] = spark.read.parquet(f"{base}/analytics_kpis")
+        out["analytics_daily"] = store.spark.read.parquet(f"{base}/analytics_daily")
+        out["analytics_kpis"] = store.spark.read.parquet(f"{base}/analytics_kpis")
     return out
 
 
