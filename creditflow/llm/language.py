@@ -9,7 +9,6 @@ equal length, all languages together.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,15 +21,31 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.labelled import sample_by_label
 
-_LETTER = re.compile(r"[^\W\d_]")
 _WORD_START = "▁"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LONGEST_WORD = 48
+OVERLAP = 24
+
+
+def count_words(text: str) -> Counter:
+    """How often each lower-case word counts in the score of a text.
+
+    Of a word over ``LONGEST_WORD``, as in texts without spaces, overlapping windows
+    count once and what two of them share is taken off again. So pieces across the
+    end of a window take part, and none of the text counts twice."""
+    counts: Counter = Counter()
+    for word in text.lower().split():
+        word = _WORD_START + word
+        counts[word[:LONGEST_WORD]] += 1
+        for at in range(LONGEST_WORD, len(word), LONGEST_WORD - OVERLAP):
+            counts[word[at - OVERLAP : at + LONGEST_WORD - OVERLAP]] += 1
+            counts[word[at - OVERLAP : at]] -= 1
+    return counts
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words with the sign that starts a word. Longer ones than
-    ``LONGEST_WORD`` go on as further words without the sign."""
+    """Lower-case words to learn from, with the sign that starts a word. Longer ones
+    than ``LONGEST_WORD`` go on as further words without the sign."""
     out = []
     for word in (text or "").lower().split():
         word = _WORD_START + word
@@ -181,7 +196,7 @@ def identify_language(docs: DataFrame, train: DataFrame, vocabulary: str, per_la
             found = [("und", 0.0)] * len(texts)
             for at in range(0, len(texts) if learned else 0, 500):
                 counts = [
-                    Counter(words_of(t)) if t and _LETTER.search(t) else None for t in texts[at : at + 500]
+                    count_words(t) if t and any(map(str.isalpha, t)) else None for t in texts[at : at + 500]
                 ]
                 if len(known) > 500_000:
                     known, scores = {}, scores[:0]
