@@ -5,7 +5,7 @@ aggregated from the written detail, so all three describe the same snapshot
 and the staging scan and duration arithmetic happen once. ML: the features
 table is written first; training and online are projections of the written
 features. Each group is committed with one marker, so readers switch from the
-old tables to the new ones at once. Rows are counted while they are written.
+old tables to the new ones at once.
 """
 
 from __future__ import annotations
@@ -31,17 +31,22 @@ def refresh_analytics_tables(
     the row count of each table."""
     version = store.next_version(ANALYTICS_GROUP)
     base = f"{store.path(ANALYTICS_GROUP)}/v={version}"
-    counts = {}
-    counts["analytics_detail"] = write_table(
+    write_table(
         an.analytics_detail(staging),
         f"{base}/analytics_detail",
         partition_ts="update_timestamp",
         cluster_by=["issuer_id", "status", "store_state"],
     )
     detail = store.spark.read.parquet(f"{base}/analytics_detail").drop("update_timestamp_date")
-    counts["analytics_daily"] = write_table(an.analytics_daily(detail), f"{base}/analytics_daily")
-    counts["analytics_kpis"] = write_table(an.analytics_kpis(detail, as_of).coalesce(1), f"{base}/analytics_kpis")
+    write_table(an.analytics_daily(detail), f"{base}/analytics_daily")
+    write_table(an.analytics_kpis(detail, as_of).coalesce(1), f"{base}/analytics_kpis")
     store.fs.touch(f"{base}/{COMMIT_MARKER}")
+    # Counting reads the files' footers only. Observing the writes would leave the
+    # session unable to apply a freshly trained model.
+    counts = {
+        name: store.spark.read.parquet(f"{base}/{name}").count()
+        for name in ("analytics_detail", "analytics_daily", "analytics_kpis")
+    }
     return version, counts
 
 
@@ -51,22 +56,25 @@ def refresh_ml_tables(store: TableStore, staging: DataFrame) -> tuple[int, dict[
     the version and the row count of each table."""
     version = store.next_version(ML_GROUP)
     base = f"{store.path(ML_GROUP)}/v={version}"
-    counts = {}
-    counts["ml_features"] = write_table(
+    write_table(
         ft.ml_features(staging),
         f"{base}/ml_features",
         partition_ts="update_timestamp",
         cluster_by=["issuer_id", "store_state", "status"],
     )
     features = store.spark.read.parquet(f"{base}/ml_features").select(*ft.FEATURE_COLUMNS)
-    counts["ml_training"] = write_table(ft.ml_training(features), f"{base}/ml_training")
-    counts["ml_online"] = write_table(
+    write_table(ft.ml_training(features), f"{base}/ml_training")
+    write_table(
         ft.ml_online(features),
         f"{base}/ml_online",
         partition_ts="update_timestamp",
         cluster_by=["issuer_id", "document"],
     )
     store.fs.touch(f"{base}/{COMMIT_MARKER}")
+    counts = {
+        name: store.spark.read.parquet(f"{base}/{name}").count()
+        for name in ("ml_features", "ml_training", "ml_online")
+    }
     return version, counts
 
 

@@ -22,7 +22,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -288,10 +288,9 @@ class TableStore:
 
 def write_table(
     df: DataFrame, path: str, partition_ts: str | None = None, cluster_by: Iterable[str] = ()
-) -> int:
-    """Replace the table at ``path`` and return its number of rows; optionally
-    partition it by the UTC date of ``partition_ts`` and sort each file by the
-    clustering columns.
+) -> None:
+    """Replace the table at ``path``; optionally partition it by the UTC date
+    of ``partition_ts`` and sort each file by the clustering columns.
 
     Rows are range-partitioned on (date, clustering columns), so a date that
     holds a large share of the rows is split over several tasks instead of
@@ -303,10 +302,7 @@ def write_table(
         df = df.withColumn(dates[0], utc_date(partition_ts))
     if dates or keys:
         df = df.repartitionByRange(*dates, *keys).sortWithinPartitions(*dates, *keys)
-    # Counted last, as Spark reads what comes before a range partitioning twice.
-    written = Observation()
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(*dates).parquet(path)
-    return written.get["rows"]
+    df.write.mode("overwrite").partitionBy(*dates).parquet(path)
 
 
 def local_path(path: str) -> str:
