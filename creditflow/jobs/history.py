@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.jobs.staging import raw_versions
-from creditflow.operators import identities, throughput, timeline
+from creditflow.operators import history, identities, throughput, timeline
 from creditflow.sources.tables import read_table
 
 
@@ -27,6 +27,11 @@ def daily_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.daily_state_history(raw_versions(spark, tables_dir))
 
 
+def evaluation_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change log for disputes: which fields each new version of an evaluation changed."""
+    return history.field_changes(read_table(spark, tables_dir, "raw_log"))
+
+
 def staging_merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per evaluation and arrival day, how often merging each arrival inserted,
     updated or left alone its staging row."""

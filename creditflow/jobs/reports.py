@@ -10,6 +10,7 @@ from creditflow.jobs.ingest import routed_push
 from creditflow.operators import history as hi
 from creditflow.operators import model as ml
 from creditflow.operators import reports as rp
+from creditflow.operators import scores, stores
 from creditflow.operators import staging as st
 from creditflow.operators.features import ONLINE_COLUMNS, ml_features, ml_online, ml_training
 from creditflow.schemas import AUDIT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
@@ -277,6 +278,16 @@ def approx_score_quantiles(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ model
 
 
+def score_power_by_month(spark: SparkSession, d: str) -> DataFrame:
+    """Whether both credit scores still separate approved from refused evaluations."""
+    return scores.score_power_by_month(ml_training(ml_features(_staging(spark, d))))
+
+
+def store_directory(spark: SparkSession, d: str) -> DataFrame:
+    """Stores with one agreed spelling of their city and state."""
+    return stores.store_directory(_staging(spark, d))
+
+
 def approval_model_training(spark: SparkSession, d: str) -> DataFrame:
     """Fit the approval model on non-holdout training rows, save it, and
     return held-out predictions."""

@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.operators.staging import is_newer, latest_versions
+from creditflow.functions.json import json_scalar, parse_json_text
+from creditflow.operators.staging import is_newer, latest_versions, typed_value
+from creditflow.schemas import EVALUATION_FIELDS
 
 
 def sequence_by_key(
@@ -50,11 +52,11 @@ def sequence_by_key(
     )
 
 
-def unique_versions(versions: DataFrame) -> DataFrame:
+def unique_versions(versions: DataFrame, carry: Sequence[str] = ("status",)) -> DataFrame:
     """Flattened raw rows with a non-NULL evaluation_id, one per (event_id,
     payload) keeping the earliest arrival. ``versions`` carries
     ``_payload_hash`` standing in for the payload text."""
-    fields = ["published_at", "evaluation_id", "update_timestamp", "source_timestamp", "status"]
+    fields = ["published_at", "evaluation_id", "update_timestamp", "source_timestamp", *carry]
     first = versions.groupBy("event_id", "_payload_hash").agg(
         F.min(F.struct(*fields)).alias("_f")
     )
@@ -63,11 +65,13 @@ def unique_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def version_history(versions: DataFrame) -> DataFrame:
-    """Every distinct version of each evaluation, oldest first: version_no,
-    validity end (next version's update time) and whether it is current.
-    The newest version is the one ``latest_per_evaluation`` keeps."""
-    uv = unique_versions(versions)
+def numbered_versions(
+    versions: DataFrame, carry: Sequence[str], lead_cols: Sequence[str]
+) -> DataFrame:
+    """The distinct versions of each evaluation, oldest first, numbered by ``seq``,
+    with the values of ``lead_cols`` in the following version. The newest version is
+    the one ``latest_per_evaluation`` keeps."""
+    uv = unique_versions(versions, carry)
     ut, st = F.col("update_timestamp"), F.col("source_timestamp")
     # Oldest first: the exact reverse of the latest-version ranking.
     order = [
@@ -80,7 +84,13 @@ def version_history(versions: DataFrame) -> DataFrame:
         F.col("_payload_hash").desc(),
     ]
     day = F.coalesce(F.unix_date(F.to_date(ut)), F.lit(-(2**31)))
-    seq = sequence_by_key(uv, "evaluation_id", day, order, lead_cols=["update_timestamp", "status"])
+    return sequence_by_key(uv, "evaluation_id", day, order, lead_cols)
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Every distinct version of each evaluation, oldest first: version_no,
+    validity end (next version's update time) and whether it is current."""
+    seq = numbered_versions(versions, ["status"], ["update_timestamp", "status"])
     return seq.select(
         "evaluation_id",
         F.col("seq").cast("int").alias("version_no"),
@@ -94,6 +104,42 @@ def version_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def field_changes(raw: DataFrame) -> DataFrame:
+    """One row per field that a version of an evaluation changed: the values before
+    and after as they were written, the event that brought the change and when.
+
+    Values are compared by type, so 720 and '720' are the same score. Between the
+    shuffles a version is only the texts of its fields; types are applied where two
+    versions meet."""
+    parsed = raw.select(
+        "event_id",
+        "published_at",
+        F.sha2("payload", 256).alias("_payload_hash"),
+        parse_json_text(F.col("payload")).alias("_v"),
+    )
+    texts = F.struct(*[json_scalar(F.col("_v"), f"$.payload.{path}").alias(name) for name, path, _ in EVALUATION_FIELDS])
+    written = parsed.select("event_id", "published_at", "_payload_hash", texts.alias("_texts"))
+    keys = ["evaluation_id", "update_timestamp", "source_timestamp"]
+    versions = written.select(
+        "*", *[typed_value(F.col(f"_texts.{n}"), kind).alias(n) for n, _, kind in EVALUATION_FIELDS if n in keys]
+    )
+    pairs = numbered_versions(versions, ["_texts"], ["event_id", "update_timestamp", "_texts"]).filter(~F.col("is_last"))
+
+    def change(name: str, kind: str) -> Column:
+        old, new = F.col(f"_texts.{name}"), F.col(f"next__texts.{name}")
+        row = F.struct(F.lit(name).alias("field"), old.alias("old_value"), new.alias("new_value"))
+        return F.when(~typed_value(old, kind).eqNullSafe(typed_value(new, kind)), row)
+
+    changes = F.array_compact(F.array(*[change(name, kind) for name, _, kind in EVALUATION_FIELDS[1:]]))
+    return pairs.select(
+        "evaluation_id",
+        (F.col("seq") + 1).cast("int").alias("version_no"),
+        F.col("next_event_id").alias("event_id"),
+        F.col("next_update_timestamp").alias("changed_at"),
+        F.explode(changes).alias("_change"),
+    ).select("evaluation_id", "version_no", "_change.*", "event_id", "changed_at")
+
+
 def status_transitions(history: DataFrame) -> DataFrame:
     pairs = history.filter(~F.col("is_current")).select(
         "evaluation_id",

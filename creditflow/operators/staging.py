@@ -28,8 +28,8 @@ from creditflow.schemas import EVALUATION_COLUMNS, EVALUATION_FIELDS, STAGING_CO
 
 DEFAULT_AS_OF = datetime.fromisoformat("2026-07-01T00:00:00+00:00")
 
-def _typed_field(v: Column, path: str, kind: str) -> Column:
-    text = json_scalar(v, path)
+def typed_value(text: Column, kind: str) -> Column:
+    """A field's JSON scalar text as its type, NULL where it can't be read as one."""
     if kind == "string":
         return text
     if kind == "timestamp":
@@ -44,7 +44,7 @@ def _typed_field(v: Column, path: str, kind: str) -> Column:
 def evaluation_fields(v: Column, prefix: str = "$.payload.") -> list[Column]:
     """The 26 typed evaluation columns read from a parsed envelope ``v``."""
     return [
-        _typed_field(v, prefix + path, kind).alias(name) for name, path, kind in EVALUATION_FIELDS
+        typed_value(json_scalar(v, prefix + path), kind).alias(name) for name, path, kind in EVALUATION_FIELDS
     ]
 
 
