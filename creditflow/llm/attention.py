@@ -18,6 +18,7 @@ is scored in overlapping windows, each piece once.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -276,31 +277,34 @@ def _texts(batch: pd.Series, most: int = 200) -> Iterator[tuple[int, list[list[b
         yield at, [tokens_of(t) for t in batch[at : at + most]]
 
 
-def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2) -> AttentionModel:
+def train_model(
+    docs: DataFrame, vocabulary: bytes, words: int = 0, rounds: int = 2, task_words: int = 4_000_000
+) -> AttentionModel:
     """Train on every word of the texts of ``docs``, each once. Each round takes its
-    share of the documents, and each core trains one copy on its part. Copies are
-    averaged by weight of what they saw, in blocks and in two steps, so that no task
+    share of the documents, and each task trains one copy on its part: about
+    ``task_words`` of the ``words`` in all, so that a lost executor costs little. Copies
+    are averaged by weight of what they saw, in blocks and 64 at a time, so that no task
     and not the driver meets all copies at once."""
     size = sentencepiece.SentencePieceProcessor(model_proto=vocabulary).vocab_size()
     model = AttentionModel.start(size)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-words // (rounds * task_words)))
     parts = lambda m: [m.embed, m.explained, *m.layers]
 
-    def average(frame: pd.DataFrame) -> pd.DataFrame:
+    def average(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         total = frame["seen"].sum()
         mean = sum(np.frombuffer(v, np.float32) * np.float32(s / total) for v, s in zip(frame["values"], frame["seen"]))
-        return pd.DataFrame({"task": [0], "block": frame["block"].iloc[:1], "seen": [total], "values": [mean.tobytes()]})
+        return pd.DataFrame({"task": [key[0]], "block": [key[1]], "seen": [total], "values": [mean.tobytes()]})
 
     for turn in range(rounds):
         at_start = model
 
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            trainer, words = Trainer(at_start), WordPieces(vocabulary)
+            trainer, cut = Trainer(at_start), WordPieces(vocabulary)
             chance = np.random.default_rng(turn)
             for batch in batches:
                 for _, texts in _texts(batch["text"]):
                     # Little overlap, as the model also has to learn from short beginnings.
-                    pieces, counted = windows(*words.streams(words.read(texts)), overlap=4)
+                    pieces, counted = windows(*cut.streams(cut.read(texts)), overlap=4)
                     # Mixed, so that a step doesn't follow a single text.
                     order = chance.permutation(len(pieces))
                     for at in range(0, len(order), 64):
@@ -311,14 +315,16 @@ def train_model(docs: DataFrame, vocabulary: bytes, rounds: int = 2) -> Attentio
                 flat = np.concatenate([w.astype(np.float32).reshape(-1) for w in parts(trainer.model)])
                 blocks = [flat[i : i + _BLOCK].tobytes() for i in range(0, len(flat), _BLOCK)]
                 yield pd.DataFrame(
-                    {"task": TaskContext.get().partitionId() % 64, "block": range(len(blocks)), "seen": float(trainer.seen), "values": blocks}
+                    {"task": TaskContext.get().partitionId(), "block": range(len(blocks)), "seen": float(trainer.seen), "values": blocks}
                 )
 
         schema = "task int, block int, seen double, values binary"
         part = docs.filter(F.pmod(F.xxhash64(F.lit("round"), "doc_id"), F.lit(rounds)) == turn)
-        copies = part.select("text").coalesce(cores).mapInPandas(train, schema)
-        near = copies.groupBy("task", "block").applyInPandas(average, schema)
-        blocks = near.groupBy("block").applyInPandas(average, schema).toPandas().sort_values("block")
+        copies = part.select("text").coalesce(tasks).mapInPandas(train, schema)
+        for _ in range(max(1, math.ceil(math.log(tasks, 64)))):
+            group = F.floor(F.col("task") / 64).cast("int").alias("task")
+            copies = copies.groupBy(group, "block").applyInPandas(average, schema)
+        blocks = copies.toPandas().sort_values("block")
         if len(blocks):
             flat, at, shaped = np.frombuffer(b"".join(blocks["values"]), np.float32).copy(), 0, []
             for w in parts(model):
@@ -344,6 +350,21 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words of ``counts`` above the lowest frequency that at most ``most`` words
+    reach. Frequencies are told apart in steps of about 4 %, so finding that one takes a
+    few hundred numbers however many words there are."""
+    step = F.floor(16 * F.log2("n"))
+    sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    taken, lowest = 0, None
+    for row in sizes:
+        taken += row["count"]
+        if taken > most:
+            break
+        lowest = row["step"]
+    return counts.filter(F.lit(False) if lowest is None else step >= lowest)
+
+
 def score_texts(
     docs: DataFrame, train: DataFrame, vocabulary: str, frequent: int = 200_000, counted: float = 0.7
 ) -> DataFrame:
@@ -356,16 +377,16 @@ def score_texts(
     ``train`` gives an untrained model, whose scores are low but finite.
     ``vocabulary`` is the path of a SentencePiece model on the driver.
 
-    The ``frequent`` most frequent words are counted where the texts are read; all
-    others are looked up by a join."""
+    The most frequent words, at most ``frequent``, are counted where the texts are read;
+    all others are looked up by a join."""
     with open(vocabulary, "rb") as file:
         pieces = file.read()
     counts = materialise(count_words(train), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     below = total + 0.1 * (distinct + 1)
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    top = most_frequent(counts, frequent).toPandas()
     known = dict(zip(map(bytes, top["word"]), np.log10((top["n"].to_numpy(float) + 0.1) / below)))
-    model = train_model(train, pieces)
+    model = train_model(train, pieces, total)
     shared = docs.sparkSession.sparkContext.broadcast((pieces, known, model))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
