@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 # The code points with the Unicode property White_Space.
-_WHITE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+_WHITE = "".join(
+    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
 
 
 def clean_name(text: str | None) -> tuple[str | None, str | None]:
