@@ -58,6 +58,15 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generated column of one row, to use in a ``select``.
+
+    Spark moves a filter below the step that makes its columns and copies their
+    expressions into it, so a filter on parsed fields would parse the text again for
+    each use. It doesn't do so with generated columns."""
+    return F.explode(F.array(value))
+
+
 def json_text(v: Column) -> Column:
     """Compact JSON text of a parsed value, with its numbers as they were written."""
     numbers = F.regexp_replace(F.to_json(v), _QUOTE + _MARK_JSON + f'({_NUMBER})"', "$1")

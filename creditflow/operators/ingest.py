@@ -22,6 +22,7 @@ from creditflow.functions.json import (
     json_node,
     json_scalar,
     looks_like_object,
+    once,
 )
 from creditflow.schemas import (
     MSG_INVALID_EVENT_TS,
@@ -85,7 +86,7 @@ def parse_messages(decoded: DataFrame, message_col: str = "message") -> DataFram
     value), ``parse_ok``, ``is_object`` and the four header fields as JSON
     scalar text (all NULL unless the message is an object)."""
     msg = F.col(message_col)
-    with_v = decoded.withColumn("_v", single_json_value(msg))
+    with_v = decoded.withColumn("_v", once(single_json_value(msg)))
     parse_ok = msg.isNotNull() & F.col("_v").isNotNull()
     is_object = parse_ok & looks_like_object(msg)
     headers = [

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.casts import safe_double, safe_long, safe_timestamp
-from creditflow.functions.json import json_scalar, parse_json_text
+from creditflow.functions.json import json_scalar, once, parse_json_text
 from creditflow.functions.time import instant
 from creditflow.schemas import EVALUATION_COLUMNS, EVALUATION_FIELDS, STAGING_COLUMNS
 
@@ -60,7 +60,7 @@ def flatten_evaluations(
     The envelope text is parsed once, in its own projection; every field is
     then read from that VARIANT (schema on read: missing, null or mistyped
     values give NULL)."""
-    parsed = raw.select(*keep, parse_json_text(F.col(text_col)).alias("_envelope"))
+    parsed = raw.select(*keep, once(parse_json_text(F.col(text_col))).alias("_envelope"))
     extra = ["_envelope"] if keep_envelope else []
     return parsed.select(*keep, *evaluation_fields(F.col("_envelope")), *extra)
 

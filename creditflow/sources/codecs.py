@@ -18,6 +18,7 @@ from creditflow.functions.json import (
     json_text,
     looks_like_object,
     mark_numbers,
+    once,
     parse_marked,
 )
 from creditflow.schemas import MSG_BAD_PUSH_BODY, MSG_EMPTY_BODY, MSG_MISSING_DATA, MSG_UNDECODABLE_DATA
@@ -110,7 +111,7 @@ def decode_push_requests(requests: DataFrame) -> DataFrame:
     absent, not a string or empty; data not base64 (line breaks and missing
     padding tolerated) of valid UTF-8."""
     # Nothing of the wrapper is a number, so its numbers need no marks.
-    wrapped = requests.withColumn("_v", _single_value(F.col("body")))
+    wrapped = requests.withColumn("_v", once(_single_value(F.col("body"))))
     message_node = json_node(F.col("_v"), "$.message")
     body_ok = (
         F.col("_v").isNotNull()

@@ -44,3 +44,9 @@ def test_null_ids_are_left_out(spark):
         "event_id string, payload string, published_at timestamp",
     )
     assert st.latest_per_evaluation(st.flatten_evaluations(raw)).count() == 0
+
+
+def test_a_filter_on_flattened_fields_does_not_parse_the_text_again(spark):
+    raw = spark.range(1).selectExpr("'1' AS event_id", "current_timestamp() AS published_at", "string(id) AS payload")
+    kept = st.flatten_evaluations(raw).filter("status = 'APPROVED' AND update_timestamp IS NOT NULL")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
