@@ -9,6 +9,7 @@ from creditflow.jobs import reports as jr
 from creditflow.jobs import staging as js
 from creditflow.operators.analytics import analytics_kpis
 from creditflow.schemas import STAGING_SCHEMA
+from creditflow.sources.tables import TableStore, new_run_folder
 
 
 def test_kpis_of_empty_staging(spark):
@@ -65,3 +66,11 @@ def test_approval_model_ranks_unseen_evaluations(spark):
     labels = ja.ml_features(spark, tables).select("evaluation_id", "target_approved")
     later = jr.approval_scoring(spark, tables).join(labels, "evaluation_id").collect()
     assert area_under_curve(later) >= 0.75
+
+
+def test_a_log_batch_has_one_file_for_each_date(spark):
+    store = TableStore(spark, new_run_folder(spark, "log-files"))
+    rows = spark.range(0, 400, 1, 16).selectExpr("id", "timestamp_seconds(id % 5 * 86400) AS at")
+    target = store.append("log", rows, "at", 0).removeprefix("file:")
+    files = [name for _, _, names in os.walk(target) for name in names if name.endswith(".parquet")]
+    assert len(files) == 5 and store.read_log("log", rows.schema).count() == 400
