@@ -65,7 +65,9 @@ def dedup_arrival(accepted: DataFrame, window: timedelta = timedelta(hours=24))
                 last = at
         if last is not None:
             state.update((last,))
-            state.setTimeoutTimestamp(int((last + limit).timestamp() * 1000) + 1)
+            # After late deliveries the window may have ended before the watermark.
+            ends = int((last + limit).timestamp() * 1000)
+            state.setTimeoutTimestamp(max(ends, state.getCurrentWatermarkMs()) + 1)
         if kept:
             yield pd.DataFrame(kept)[KEPT_SCHEMA.fieldNames()]
 
