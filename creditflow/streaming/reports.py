@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from creditflow.functions.json import json_scalar, parse_json_text
+from creditflow.functions.json import json_scalar, once, parse_json_text
 from creditflow.operators import ingest as ig
 from creditflow.sources.codecs import decode_push_requests
 from creditflow.sources.tables import TableStore
@@ -155,10 +155,8 @@ def latency_matches(outbox: DataFrame, requests: DataFrame, horizon: str = "7 da
     )
     decoded = decode_push_requests(requests)
     deliveries = (
-        decoded.select(
-            json_scalar(parse_json_text(F.col("message")), "$.event_id").alias("d_event_id"),
-            "received_at",
-        )
+        decoded.select(once(parse_json_text(F.col("message"))).alias("_v"), "received_at")
+        .select(json_scalar(F.col("_v"), "$.event_id").alias("d_event_id"), "received_at")
         .filter(F.col("d_event_id").isNotNull())
         .withWatermark("received_at", horizon)
     )

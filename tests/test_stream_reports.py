@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 
 from creditflow.sources.tables import new_run_folder
-from creditflow.streaming.reports import KEPT_SCHEMA, dedup_arrival
+from creditflow.streaming.reports import KEPT_SCHEMA, dedup_arrival, latency_matches
 
 START = datetime(2026, 5, 1)
 
@@ -26,3 +26,10 @@ def test_a_copy_is_dropped_within_a_day_of_the_kept_one(spark):
 
 def test_deliveries_that_arrive_days_late_do_not_stop_the_stream(spark):
     assert kept_requests(spark, [("a", 240, "1")], [("b", 100, "2"), ("c", 101, "2")]) == ["a", "b"]
+
+
+def test_matching_deliveries_parses_each_message_once(spark):
+    outbox = spark.range(1).selectExpr("id AS event_id", "timestamp_seconds(id) AS event_timestamp")
+    requests = spark.range(1).selectExpr("string(id) AS request_id", "timestamp_seconds(id) AS received_at", "string(id) AS body")
+    plan = latency_matches(outbox, requests)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 3  # a delivery's wrapper is parsed in two ways
