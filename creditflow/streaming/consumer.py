@@ -246,6 +246,9 @@ class PushConsumer:
     # ------------------------------------------------------- the batch
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        # Cached rows would otherwise keep one part, most of them empty, for each shuffle
+        # partition, and every later write of the batch would run a task for each part.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         routed = (
             ig.route_messages(decode_push_requests(batch.select(*REQUEST_SCHEMA.fieldNames())))
             .drop("_v")

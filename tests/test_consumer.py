@@ -89,6 +89,14 @@ def test_a_batch_can_be_written_again(spark, consumer):
     assert once == again
 
 
+def test_a_small_batch_is_not_spread_over_all_shuffle_partitions(spark, consumer, monkeypatch):
+    spark.conf.unset("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+    parts = {}
+    monkeypatch.setattr(consumer, "_audit", lambda _, step, rows: parts.update({step: rows.rdd.getNumPartitions()}))
+    consumer.process_batch(spark.createDataFrame([delivery(1, "e1"), delivery(2, "e2")], REQUEST_SCHEMA), 0)
+    assert parts == {"errors": 0, "raw_insert": 1, "staging_merge": 1, "analytics_refresh": 1, "ml_refresh": 1}
+
+
 def test_an_empty_batch_changes_nothing(spark, consumer):
     consumer.process_batch(spark.createDataFrame([], REQUEST_SCHEMA), 0)
     assert consumer_tables(consumer.store)["staging"].count() == 201
