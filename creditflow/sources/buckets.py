@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditflow.sources.tables import TableStore
+from creditflow.sources.tables import TableStore, at_once
 
 BUCKET_LIST = "_BUCKETS"
 ROWS_PER_BUCKET = 200_000
@@ -80,10 +81,14 @@ class BucketedTables:
 
     def _write(self, version: int, tables: Mapping[str, DataFrame], touched: Iterable[int], listed: dict) -> None:
         touched = list(touched)
-        for name, df in tables.items():
+
+        def write(name: str) -> None:
+            dealt = tables[name].withColumn("bucket", self.bucket_of(listed["buckets"])).repartition("bucket")
+            dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self._folder(version)}/{name}")
+
+        at_once(self.store.spark, *[partial(write, name) for name in tables])
+        for name in tables:
             target = f"{self._folder(version)}/{name}"
-            dealt = df.withColumn("bucket", self.bucket_of(listed["buckets"]))
-            dealt.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
             written = {int(d.split("=")[1]) for d in self.store.fs.list_dirs(target) if d.startswith("bucket=")}
             held = {b: v for b, v in listed["tables"][name].items() if int(b) not in touched}
             listed["tables"][name] = held | {str(b): version for b in written}

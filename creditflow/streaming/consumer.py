@@ -18,7 +18,8 @@ micro-batch, in order:
 Cost. The delivered keys, staging and the tables with a row for each evaluation are
 split into buckets by key. A batch reads and writes only the buckets that its events
 belong to, never the raw log or a whole table. Buckets that a newer version has
-replaced are removed once neither a reader nor a replay can need them.
+replaced are removed once neither a reader nor a replay can need them. Writes that do not
+need one another run at the same time; a step is audited when all its writes have ended.
 
 Replay safety. Every write of batch ``b`` goes to a folder or version named
 by ``b`` and is overwritten when ``b`` is replayed after a failure; the
@@ -53,7 +54,7 @@ from creditflow.schemas import (
 )
 from creditflow.sources.buckets import BucketedTables
 from creditflow.sources.codecs import decode_push_requests
-from creditflow.sources.tables import TableStore
+from creditflow.sources.tables import TableStore, at_once
 
 ROUTE_COLUMNS = [
     "request_id",
@@ -219,15 +220,28 @@ class PushConsumer:
         self.detail = BucketedTables(store, "detail", ["evaluation_id"])
         self.ml = BucketedTables(store, "ml", ["evaluation_id"])
         # Version 1 holds the starting state; batch b reads v=b+1 and writes v=b+2.
+        missing = []
         if not self.delivered.exists(1):
-            self.delivered.create({"keys": base_raw.select(*ig.EVENT_KEY).distinct()}, base_raw.count())
+            missing.append(lambda: self._create_delivered(base_raw))
         if not self.ml.exists(1):
-            rows = base_staging.count()
-            self.staging.create({"staging": base_staging.select(*STAGING_COLUMNS)}, rows)
-            staging = self.staging.read("staging", STAGING_SCHEMA, 1)
-            store.write_versions_at("daily_state", 1, {"data": (daily_state_from_staging(staging), None)})
-            self.detail.create(_detail_tables(staging), rows)
-            self.ml.create(_ml_tables(staging), rows)
+            missing.append(lambda: self._create_state(base_staging))
+        at_once(spark, *missing)
+
+    def _create_delivered(self, base_raw: DataFrame) -> None:
+        self.delivered.create({"keys": base_raw.select(*ig.EVENT_KEY).distinct()}, base_raw.count())
+
+    def _create_state(self, base_staging: DataFrame) -> None:
+        rows = base_staging.count()
+        self.staging.create({"staging": base_staging.select(*STAGING_COLUMNS)}, rows)
+        staging = self.staging.read("staging", STAGING_SCHEMA, 1)
+        daily = {"data": (daily_state_from_staging(staging), None)}
+        at_once(
+            self.spark,
+            lambda: self.store.write_versions_at("daily_state", 1, daily),
+            lambda: self.detail.create(_detail_tables(staging), rows),
+        )
+        # Written last: it shows that all the others are there.
+        self.ml.create(_ml_tables(staging), rows)
 
     # ---------------------------------------------------------- helpers
     def _log_without(self, name: str, schema: StructType, batch_id: int) -> DataFrame:
@@ -271,9 +285,6 @@ class PushConsumer:
                 [*ig.EVENT_KEY, "error_stage", "_text_key"],
             ).drop("_text_key").persist(StorageLevel.MEMORY_AND_DISK)
             held.append(rejected_new)
-            store.append("quarantine", rejected_new.drop("request_id"), "quarantined_at", tag)
-            self._audit(batch_id, "errors", ig.error_audit_rows(rejected_new))
-            self._check(batch_id, "quarantine")
 
             # Accepted events new to the raw log.
             valid = routed.filter(F.col("error_stage").isNull())
@@ -282,11 +293,13 @@ class PushConsumer:
             accepted = ig.dedup_deliveries(valid, seen).persist(StorageLevel.MEMORY_AND_DISK)
             held.append(accepted)
             raw_rows = ig.raw_rows(accepted)
-            store.append("raw", raw_rows, "published_at", tag)
-            keys = seen.unionByName(accepted.select(*ig.EVENT_KEY))
-            self.delivered.rewrite(batch_id + 2, {"keys": keys}, key_buckets)
-            self._audit(batch_id, "raw_insert", ig.success_audit_rows(accepted, SUCCESS_STEPS[:1]))
-            self._check(batch_id, "raw_insert")
+
+            def quarantine() -> None:
+                store.append("quarantine", rejected_new.drop("request_id"), "quarantined_at", tag)
+                self._audit(batch_id, "errors", ig.error_audit_rows(rejected_new))
+
+            at_once(self.spark, quarantine, lambda: store.append("raw", raw_rows, "published_at", tag))
+            self._check(batch_id, "quarantine")
 
             # Staging: version batch_id + 1 -> batch_id + 2.
             source = (
@@ -295,7 +308,17 @@ class PushConsumer:
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
             held.append(source)
-            buckets = self.staging.touched(batch_id + 1, source)
+            buckets: list[int] = []
+
+            def raw_insert() -> None:
+                keys = seen.unionByName(accepted.select(*ig.EVENT_KEY))
+                self.delivered.rewrite(batch_id + 2, {"keys": keys}, key_buckets)
+                self._audit(batch_id, "raw_insert", ig.success_audit_rows(accepted, SUCCESS_STEPS[:1]))
+
+            # Finding the buckets also computes the source, which needs only the raw rows.
+            at_once(self.spark, raw_insert, lambda: buckets.extend(self.staging.touched(batch_id + 1, source)))
+            self._check(batch_id, "raw_insert")
+
             target = self.staging.read("staging", STAGING_SCHEMA, batch_id + 1, buckets)
             merged, changes = merge_with_changes(target, source)
             self.staging.rewrite(batch_id + 2, {"staging": merged}, buckets)
@@ -304,28 +327,11 @@ class PushConsumer:
             self._check(batch_id, "staging_merge")
 
             # Analytics: incremental daily state, then daily and KPIs.
-            state = store.read_snapshot("daily_state", DAILY_STATE_SCHEMA, batch_id + 1)
-            old = changes.filter(F.col("_old").isNotNull()).select(*_contributions("_old", -1))
-            new = changes.select(*_contributions("_new", 1))
-            new_state = add_deltas(state, old.unionByName(new))
-            store.write_versions_at("daily_state", batch_id + 2, {"data": (new_state, None)})
-            state_now = store.read_snapshot("daily_state", DAILY_STATE_SCHEMA, batch_id + 2)
-            last_arrival = routed.agg(F.max("received_at")).first()[0]
-            if batch_id > 0:
-                before = self.spark.read.parquet(f"{store.path('analytics')}/v={batch_id + 1}/analytics_kpis")
-                last_arrival = max(filter(None, [last_arrival, before.first()["generated_at"]]), default=None)
-            store.write_versions_at(
-                "analytics",
-                batch_id + 2,
-                {
-                    "analytics_daily": (daily_from_state(state_now), None),
-                    "analytics_kpis": (
-                        kpis_from_state(state_now, F.lit(last_arrival).cast("timestamp")),
-                        None,
-                    ),
-                },
+            at_once(
+                self.spark,
+                lambda: self._refresh_daily(batch_id, routed, changes),
+                lambda: self.detail.rewrite(batch_id + 2, _detail_tables(staging), buckets),
             )
-            self.detail.rewrite(batch_id + 2, _detail_tables(staging), buckets)
             self._audit(batch_id, "analytics_refresh", ig.success_audit_rows(accepted, SUCCESS_STEPS[2:3]))
             self._check(batch_id, "analytics_refresh")
 
@@ -346,6 +352,27 @@ class PushConsumer:
             for cached in (routed, *held):
                 cached.unpersist()
 
+    def _refresh_daily(self, batch_id: int, routed: DataFrame, changes: DataFrame) -> None:
+        """Move the changed evaluations between the daily groups, then derive the daily
+        and KPI tables."""
+        store = self.store
+        state = store.read_snapshot("daily_state", DAILY_STATE_SCHEMA, batch_id + 1)
+        old = changes.filter(F.col("_old").isNotNull()).select(*_contributions("_old", -1))
+        new = changes.select(*_contributions("_new", 1))
+        new_state = add_deltas(state, old.unionByName(new))
+        store.write_versions_at("daily_state", batch_id + 2, {"data": (new_state, None)})
+        state_now = store.read_snapshot("daily_state", DAILY_STATE_SCHEMA, batch_id + 2)
+        last_arrival = routed.agg(F.max("received_at")).first()[0]
+        if batch_id > 0:
+            before = self.spark.read.parquet(f"{store.path('analytics')}/v={batch_id + 1}/analytics_kpis")
+            last_arrival = max(filter(None, [last_arrival, before.first()["generated_at"]]), default=None)
+        kpis = kpis_from_state(state_now, F.lit(last_arrival).cast("timestamp"))
+        store.write_versions_at(
+            "analytics",
+            batch_id + 2,
+            {"analytics_daily": (daily_from_state(state_now), None), "analytics_kpis": (kpis, None)},
+        )
+
     def record_failure(self, batch_id: int, routed: DataFrame, message: str) -> None:
         """A failed step quarantines and audits the batch's accepted
         deliveries as ``processing`` errors; earlier writes stay, and the

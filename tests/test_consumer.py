@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+import threading
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from creditflow.operators.analytics import analytics_detail
 from creditflow.operators.features import ml_features
 from creditflow.schemas import RAW_SCHEMA, REQUEST_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from creditflow.sources import buckets
-from creditflow.sources.tables import TableStore, new_run_folder
+from creditflow.sources.tables import TableStore, at_once, new_run_folder
 from creditflow.streaming.consumer import PushConsumer, consumer_tables
 
 START = datetime(2026, 5, 1)
@@ -97,6 +98,37 @@ def test_a_small_batch_is_not_spread_over_all_shuffle_partitions(spark, consumer
     assert parts == {"errors": 0, "raw_insert": 1, "staging_merge": 1, "analytics_refresh": 1, "ml_refresh": 1}
 
 
+def test_rejected_and_accepted_events_are_written_at_the_same_time(spark, consumer, monkeypatch):
+    both, append = threading.Barrier(2), consumer.store.append
+
+    def meet(name, *rest):
+        if name in ("quarantine", "raw"):
+            both.wait(timeout=60)  # fails if the other write waits for this one
+        return append(name, *rest)
+
+    monkeypatch.setattr(consumer.store, "append", meet)
+    rows = [delivery(1, "e1"), ("r2", START, "not a delivery")]  # made up for the test
+    consumer.process_batch(spark.createDataFrame(rows, REQUEST_SCHEMA), 0)
+    tables = consumer_tables(consumer.store)
+    assert (tables["raw"].count(), tables["quarantine"].count()) == (1, 1)
+
+
+def test_a_failed_write_is_raised_when_the_others_have_ended(spark):
+    failed, ended = threading.Event(), []
+
+    def fail():
+        failed.set()
+        raise ValueError("disk full")
+
+    def slow():
+        failed.wait(60)
+        ended.append(spark.range(5).count())
+
+    with pytest.raises(ValueError, match="disk full"):
+        at_once(spark, fail, slow)
+    assert ended == [5]
+
+
 def test_an_empty_batch_changes_nothing(spark, consumer):
     consumer.process_batch(spark.createDataFrame([], REQUEST_SCHEMA), 0)
     assert consumer_tables(consumer.store)["staging"].count() == 201
