@@ -383,9 +383,11 @@ class PushConsumer:
             F.lit(message).alias("error_message"),
         )
         rows = ig.quarantine_rows(failed)
-        self.store.append("failures", rows.drop("request_id"), "quarantined_at", f"{batch_id:012d}")
-        self.store.append(
-            "failure_audit", ig.error_audit_rows(rows), "created_at", f"{batch_id:012d}"
+        tag = f"{batch_id:012d}"
+        at_once(
+            self.spark,
+            lambda: self.store.append("failures", rows.drop("request_id"), "quarantined_at", tag),
+            lambda: self.store.append("failure_audit", ig.error_audit_rows(rows), "created_at", tag),
         )
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from creditflow.operators.analytics import analytics_detail
 from creditflow.operators.features import ml_features
-from creditflow.schemas import RAW_SCHEMA, REQUEST_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
+from creditflow.schemas import AUDIT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from creditflow.sources import buckets
 from creditflow.sources.tables import TableStore, at_once, new_run_folder
 from creditflow.streaming.consumer import PushConsumer, consumer_tables
@@ -113,6 +113,24 @@ def test_rejected_and_accepted_events_are_written_at_the_same_time(spark, consum
     assert (tables["raw"].count(), tables["quarantine"].count()) == (1, 1)
 
 
+def test_a_failed_step_is_quarantined_and_audited_at_the_same_time(spark, consumer, monkeypatch):
+    both, append = threading.Barrier(2), consumer.store.append
+
+    def meet(name, *rest):
+        if name in ("failures", "failure_audit"):
+            both.wait(timeout=60)
+        return append(name, *rest)
+
+    monkeypatch.setattr(consumer.store, "append", meet)
+    consumer.fail_after = lambda _, step: step == "outcomes"
+    with pytest.raises(RuntimeError, match="after outcomes"):
+        consumer.process_batch(spark.createDataFrame([delivery(1, "e1")], REQUEST_SCHEMA), 0)
+    failed = consumer.store.read_log("failures", QUARANTINE_SCHEMA).collect()
+    audited = consumer.store.read_log("failure_audit", AUDIT_SCHEMA).collect()
+    assert [(r["event_id"], r["error_stage"]) for r in failed] == [("1", "processing")]
+    assert [(r["event_id"], r["stage"]) for r in audited] == [("1", "processing")]
+
+
 def test_a_failed_write_is_raised_when_the_others_have_ended(spark):
     failed, ended = threading.Event(), []
 
