@@ -19,9 +19,11 @@ is scored in overlapping windows, each piece once.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,9 @@ _A_TO_Z = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstu
 _END = b""
 WINDOW, OVERLAP = 32, 16
 _BLOCK = 65_536
+# Words of these characters (ASCII, Latin, Cyrillic, kana, Han, Hangul) keep their number
+# when the vocabulary normalises them, so many can be cut as one text.
+_PLAIN = re.compile(r"[ -~\u00C0-\u024F\u0400-\u0481\u048A-\u052F\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FFF\uAC00-\uD7A3]*")
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -81,15 +86,26 @@ class WordPieces:
         found = [np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)) for words in texts]
         new, self.places.new = self.places.new, []
         if new:
-            cut = [ids or [self.model.unk_id()] for ids in self.model.encode([w.decode("utf-8") for w in new], num_threads=1)]
-            lengths = np.fromiter(map(len, cut), np.int64, len(cut))
-            flat = np.fromiter((i for ids in cut for i in ids), np.int32, lengths.sum())
+            cut = [self._cut(new[i : i + 500]) for i in range(0, len(new), 500)]
+            flat, lengths = (np.concatenate(part) for part in zip(*cut))
             self.starts = np.r_[self.starts, len(self.pieces) + np.cumsum(lengths) - lengths]
             self.lengths = np.r_[self.lengths, lengths]
             self.pieces = np.r_[self.pieces, flat]
-            self.values = np.r_[self.values, [self.known.get(w, np.nan) for w in new]]
+            self.values = np.r_[self.values, np.fromiter(map(self.known.get, new, repeat(np.nan)), float, len(new))]
         return found
 
+    def _cut(self, new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of the words, one after the other, and how many each word has."""
+        text = b" ".join(new).decode("utf-8")
+        if _PLAIN.fullmatch(text):
+            flat = np.array(self.model.encode(text), np.int32)
+            starts = np.flatnonzero(self.opening[flat])
+            if len(starts) == len(new):
+                return flat, np.diff(starts, append=len(flat))
+        cut = [ids or [self.model.unk_id()] for ids in self.model.encode(text.split(" "), num_threads=1)]
+        lengths = np.fromiter(map(len, cut), np.int64, len(cut))
+        return np.fromiter((i for ids in cut for i in ids), np.int32, lengths.sum()), lengths
+
     def streams(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The start sign and the pieces of each text, all texts one after the
         other, and how many pieces each text has without the start sign."""
@@ -142,67 +158,89 @@ class AttentionModel:
         explained = chance.gamma(1.0, 1.0, (vocabulary, mixed)).astype(np.float32)
         return cls(chance.normal(0, 1, (vocabulary, width)).astype(np.float32), explained, layers)
 
-    def distributions(self) -> np.ndarray:
+    def distributions(self, pieces: np.ndarray | None = None, sums: np.ndarray | None = None) -> np.ndarray:
         """Probability of each piece (row) in each mixed distribution; a little
-        of what all of them explain is shared."""
-        total = self.explained.sum(1, keepdims=True)
-        shared = (total + 0.01) / (total + 0.01).sum()
-        own = self.explained / self.explained.sum(0)
-        return (0.98 * own + 0.02 * shared).astype(np.float32)
+        of what all of them explain is shared. ``pieces`` may name the rows to return, and
+        ``sums`` hold what each distribution explains in all."""
+        explained = self.explained if pieces is None else self.explained.take(pieces, axis=0)
+        if sums is None:
+            sums = self.explained.sum(0, dtype=float)
+        total = explained @ np.ones(len(sums), np.float32) + np.float32(0.01)
+        out = explained * (0.98 / sums).astype(np.float32)
+        out += (total * np.float32(0.02 / (sums.sum() + 0.01 * len(self.explained))))[:, None]
+        return out
 
     def enter(self, x: np.ndarray) -> np.ndarray:
         """The first dense layers, which look at one piece at a time."""
         return x @ np.concatenate([self.layers[0], self.layers[2]], axis=1)
 
-    def forward(self, pieces: np.ndarray, chances: np.ndarray, entered: np.ndarray | None = None) -> tuple:
-        """Probability of the next piece at each place, and what led there.
-        ``entered`` may hold ``self.enter`` of all pieces, computed once."""
+    def forward(self, first: np.ndarray, begin: int = 0) -> tuple:
+        """Weights of the mixed distributions for the next piece, not yet normalised, and
+        what led there. ``first`` is ``self.enter`` of the pieces of whole windows; only
+        the places from ``begin`` on are computed, which read those before them too."""
         fade, outward, gate, bias = self.layers[1], *self.layers[3:]
-        n, width = pieces.shape[0], self.embed.shape[1]
-        read_pieces = pieces[:, :-1].reshape(-1)
-        if entered is None:
-            first = self.enter(self.embed.take(read_pieces, axis=0))
-        else:
-            first = entered.take(read_pieces, axis=0)
-        qkv = first[:, : 3 * width].reshape(n, WINDOW, 3 * width)
-        q, k, v = qkv[..., :width] * width**-0.5, qkv[..., width : 2 * width], qkv[..., 2 * width :]
-        distance = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
-        weights = q @ k.transpose(0, 2, 1)
-        weights += np.where(distance >= 0, fade[distance], np.float32(-1e9))
-        np.exp(np.minimum(weights, 40, out=weights), out=weights)
-        total = weights @ np.ones((WINDOW, 1), np.float32)
-        read = weights @ v / total
-        hidden = np.tanh(first[:, 3 * width :] + read.reshape(-1, width) @ outward)
-        mix = hidden @ gate + bias
+        width = self.embed.shape[1]
+        first = first.reshape(-1, WINDOW, 4 * width)
+        q = first[:, begin:, :width] * width**-0.5
+        k, v = first[..., width : 2 * width], first[..., 2 * width : 3 * width]
+        distance = np.arange(begin, WINDOW)[:, None] - np.arange(WINDOW)
+        weights = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
+        np.exp(np.clip(weights, -40, 40, out=weights), out=weights)
+        # Later pieces are left out by a factor: exponentials that vanish are slow.
+        weights *= np.where(distance >= 0, np.exp(fade[distance]), np.float32(0))
+        total = (weights.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(len(first), -1, 1)
+        read = weights @ v
+        read /= total
+        hidden = read.reshape(-1, width) @ outward
+        hidden += first[:, begin:, 3 * width :].reshape(-1, width)
+        np.tanh(hidden, out=hidden)
+        mix = hidden @ gate
+        mix += bias
         np.exp(np.clip(mix, -40, 40, out=mix), out=mix)
-        ones = np.ones((mix.shape[1], 1), np.float32)
-        mix /= mix @ ones
-        parts = chances.take(pieces[:, 1:].reshape(-1), axis=0) * mix
-        return np.maximum((parts @ ones)[:, 0], 1e-30), parts, mix, hidden, read, weights, total, q, k, v
+        return mix, hidden, read, weights, total, q, k, v
 
     def slopes(self, pieces: np.ndarray, counted: np.ndarray, chances: np.ndarray) -> tuple:
         """Slopes of the mean log loss for ``embed`` rows and ``layers``, and the
-        share of each distribution in each predicted piece."""
-        inward, fade, direct, outward, gate, _ = self.layers
-        p, parts, mix, hidden, read, weights, total, q, k, v = self.forward(pieces, chances)
-        weights /= total
-        n, width = pieces.shape[0], self.embed.shape[1]
-        valid = counted.reshape(-1, 1).astype(np.float32)
-        shares = parts / p[:, None] * valid
-        d_mix = (mix * valid - shares) / max(valid.sum(), 1)
-        d_hidden = (d_mix @ gate.T) * (1 - hidden * hidden)
+        share of each distribution in each predicted piece, whose ``distributions`` are
+        ``chances``."""
+        inward, _, direct, outward, gate, _ = self.layers
+        width = self.embed.shape[1]
         flat = self.embed.take(pieces[:, :-1].reshape(-1), axis=0)
-        d_read = (d_hidden @ outward.T).reshape(n, WINDOW, width)
-        d_weights = d_read @ v.transpose(0, 2, 1)
-        d_weights = weights * (d_weights - (weights * d_weights).sum(-1, keepdims=True))
-        d_q = d_weights @ k * width**-0.5
-        d_k = d_weights.transpose(0, 2, 1) @ q
-        d_v = weights.transpose(0, 2, 1) @ d_read
-        d_qkv = np.concatenate([d_q, d_k, d_v], -1).reshape(-1, 3 * width)
-        summed = d_weights.sum(0)
-        d_fade = np.array([np.trace(summed, -i) for i in range(WINDOW)], np.float32)
-        d_x = d_hidden @ direct.T + d_qkv @ inward.T
-        layers = [flat.T @ d_qkv, d_fade, flat.T @ d_hidden, read.reshape(-1, width).T @ d_hidden, hidden.T @ d_mix, d_mix.sum(0)]
+        mix, hidden, read, weights, total, q, k, v = self.forward(self.enter(flat))
+        ones = np.ones(mix.shape[1], np.float32)
+        valid = counted.reshape(-1).astype(np.float32)
+        shares = chances * mix
+        shares *= (valid / np.maximum(shares @ ones, 1e-30))[:, None]
+        d_mix = mix * (valid / (mix @ ones))[:, None]
+        d_mix -= shares
+        d_mix /= max(valid.sum(), 1)
+        d_hidden = d_mix @ gate.T
+        d_hidden *= 1 - hidden * hidden
+        d_read = (d_hidden @ outward.T).reshape(read.shape)
+        # The slope of a weight is what it adds to the text read, less the mean over all weights.
+        mean = ((d_read * read).reshape(-1, width) @ ones[:1].repeat(width)).reshape(total.shape)
+        d_weights = d_read @ np.ascontiguousarray(v.transpose(0, 2, 1))
+        d_weights -= mean
+        weights /= total
+        d_weights *= weights
+        d_first = np.empty((*read.shape[:2], 4 * width), np.float32)
+        d_first[..., :width] = d_weights @ k * width**-0.5
+        d_first[..., width : 2 * width] = d_weights.transpose(0, 2, 1) @ q
+        d_first[..., 2 * width : 3 * width] = weights.transpose(0, 2, 1) @ d_read
+        d_first = d_first.reshape(-1, 4 * width)
+        d_first[:, 3 * width :] = d_hidden
+        later, earlier = np.tril_indices(WINDOW)
+        d_fade = np.bincount(later - earlier, d_weights.sum(0)[later, earlier]).astype(np.float32)
+        d_x = d_first @ np.concatenate([inward, direct], axis=1).T
+        d_enter = flat.T @ d_first
+        layers = [
+            d_enter[:, : 3 * width],
+            d_fade,
+            d_enter[:, 3 * width :],
+            read.reshape(-1, width).T @ d_hidden,
+            hidden.T @ d_mix,
+            d_mix.sum(0),
+        ]
         return d_x, layers, shares
 
     def word_log10(self, words: WordPieces, texts: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
@@ -211,23 +249,38 @@ class AttentionModel:
         A word is its pieces and the fact that a new word starts after them, given
         that one starts here."""
         pieces, counted = windows(*words.streams(texts))
-        opens, entered = chances[words.opening].sum(0), self.enter(self.embed)
-        found, opened = [], []
-        for at in range(0, len(pieces), 32):
-            part = counted[at : at + 32].reshape(-1)
-            chance, _, mix = self.forward(pieces[at : at + 32], chances, entered)[:3]
-            found.append(chance[part])
-            opened.append((mix @ opens)[part])
-        opened = np.log10(np.concatenate(opened))
+        entered = self.enter(self.embed)
+        # Sums over a row of mixture weights: all of them, and those of opening pieces.
+        sums = np.stack([np.ones(chances.shape[1], np.float32), chances[words.opening].sum(0)], axis=1)
+        found, opened = np.ones(counted.shape, np.float32), np.ones(counted.shape, np.float32)
+        first = counted[:, 0]
+        # Windows within a text repeat the end of the one before, which is only read.
+        for begin, which in ((0, np.flatnonzero(first)), (OVERLAP, np.flatnonzero(~first))):
+            for at in range(0, len(which), 32):
+                some = which[at : at + 32]
+                mix = self.forward(entered.take(pieces[some, :-1].reshape(-1), axis=0), begin)[0]
+                parts = chances.take(pieces[some, begin + 1 :].reshape(-1), axis=0)
+                parts *= mix
+                total, opens = (mix @ sums).T
+                found[some, begin:] = np.maximum(parts @ sums[:, 0] / total, 1e-30).reshape(len(some), -1)
+                opened[some, begin:] = (opens / total).reshape(len(some), -1)
+        opened = np.log10(opened[counted])
         lengths = words.lengths[np.concatenate(texts)]
         starts = np.cumsum(lengths) - lengths
-        out = np.add.reduceat(np.log10(np.concatenate(found)), starts) - opened[starts]
+        out = np.add.reduceat(np.log10(found[counted]), starts) - opened[starts]
         last = np.cumsum([len(places) for places in texts]) - 1
         after = np.r_[opened[starts[1:]], 0.0]
         after[last] = 0
         return out + after
 
 
+def add_rows(to: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to the row of ``to`` that ``rows`` names."""
+    width = to.shape[1]
+    at = rows.astype(np.int64)[:, None] * width + np.arange(width)
+    np.add.at(to.reshape(-1), at.reshape(-1), values.reshape(-1))
+
+
 class Trainer:
     """Gradient steps with per-weight rates on one copy of the model."""
 
@@ -236,26 +289,27 @@ class Trainer:
         self.seen, self.steps = 0, 0
         self.squares = [np.full_like(w, 1e-8) for w in model.layers]
         self.embed_squares = np.full(len(model.embed), 1e-8, np.float32)
-        self.chances = model.distributions()
+        self.sums = model.explained.sum(0, dtype=float)
         self.fresh = np.zeros_like(model.explained)
+        self.after: list[np.ndarray] = []  # pieces with a row in ``fresh``
+        self.slope = np.zeros_like(model.embed)
 
     def step(self, pieces: np.ndarray, counted: np.ndarray) -> None:
         model = self.model
-        d_x, d_layers, shares = model.slopes(pieces, counted, self.chances)
+        after = pieces[:, 1:].reshape(-1)
+        d_x, d_layers, shares = model.slopes(pieces, counted, model.distributions(after, self.sums))
         for weights, slope, square in zip(model.layers, d_layers, self.squares):
             square += slope * slope
             weights -= self.rate * slope / np.sqrt(square)
-        used, place = np.unique(pieces[:, :-1], return_inverse=True)
-        order = np.argsort(place.reshape(-1), kind="stable")
-        first = np.searchsorted(place.reshape(-1)[order], np.arange(len(used)))
-        slope = np.add.reduceat(d_x[order], first, axis=0)
+        read = pieces[:, :-1].reshape(-1)
+        add_rows(self.slope, read, d_x)
+        used = np.flatnonzero(np.bincount(read))
+        slope = self.slope[used]
+        self.slope[used] = 0
         self.embed_squares[used] += (slope * slope).mean(1)
         model.embed[used] -= self.rate * slope / np.sqrt(self.embed_squares[used])[:, None]
-
-        after = pieces[:, 1:].reshape(-1)
-        order = np.argsort(after, kind="stable")
-        found, first = np.unique(after[order], return_index=True)
-        self.fresh[found] += np.add.reduceat(shares[order], first, axis=0)
+        add_rows(self.fresh, after, shares)
+        self.after.append(after)
         self.seen += int(counted.sum())
         self.steps += 1
         if self.steps % self.blend == 0:
@@ -263,13 +317,17 @@ class Trainer:
 
     def settle(self) -> None:
         """Move the distributions towards what they explained lately."""
-        recent = self.fresh.sum()
-        if recent:
-            old = self.model.explained
+        if self.after:
+            used = np.flatnonzero(np.bincount(np.concatenate(self.after)))
+            fresh = self.fresh[used]
+            self.fresh[used] = 0
+            self.after = []
+            recent = fresh.sum(0, dtype=float)
             keep = max(0.5, 1 - 4 * self.blend / (self.steps + 4 * self.blend))
-            self.model.explained = keep * old * (recent / old.sum()) + (1 - keep) * self.fresh
-            self.chances = self.model.distributions()
-            self.fresh[:] = 0
+            old = keep * recent.sum() / self.sums.sum()
+            self.model.explained *= np.float32(old)
+            self.model.explained[used] += np.float32(1 - keep) * fresh
+            self.sums = old * self.sums + (1 - keep) * recent
 
 
 def _texts(batch: pd.Series, most: int = 200) -> Iterator[tuple[int, list[list[bytes]]]]:

@@ -157,6 +157,48 @@ def test_likelihood_model_trains_on_every_word(spark, vocabulary):
     assert len(set(read)) > 400 and (model.embed[read] != start.embed[read]).any(axis=1).all()
 
 
+def test_words_cut_together_have_the_pieces_of_each_word(vocabulary):
+    with open(vocabulary, "rb") as file:
+        words = attention.WordPieces(file.read())
+    plain = "the Straße x </s> don't наука 言語 %%% internationalisation".split()
+    # Made up: characters that normalise to a space or to nothing.
+    for new in (plain, [*plain, "a\u00a0b", "\u200b", "\u00a8"]):
+        pieces, lengths = words._cut([w.encode() for w in new])
+        cut = [words.model.encode(w) or [words.model.unk_id()] for w in new]
+        assert list(pieces) == [i for ids in cut for i in ids] and list(lengths) == [len(ids) for ids in cut]
+
+
+def test_slopes_equal_the_change_of_the_loss():
+    chance = np.random.default_rng(1)
+    model = attention.AttentionModel.start(50)
+    pieces = chance.integers(0, 50, (3, attention.WINDOW + 1))
+    counted = chance.random((3, attention.WINDOW)) < 0.8
+    after = model.distributions(pieces[:, 1:].reshape(-1), model.explained.sum(0, dtype=float))
+    assert np.allclose(after, model.distributions()[pieces[:, 1:].reshape(-1)])
+
+    def loss():
+        mix = model.forward(model.enter(model.embed[pieces[:, :-1].reshape(-1)]))[0]
+        return -np.log((after * mix).sum(1) / mix.sum(1))[counted.reshape(-1)].mean(dtype=float)
+
+    _, slopes, shares = model.slopes(pieces, counted, after)
+    assert np.allclose(shares.sum(1), counted.reshape(-1), atol=1e-4)
+    for weights, slope in zip(model.layers, slopes):
+        direction = slope / np.linalg.norm(slope)
+        weights += 0.01 * direction
+        more = loss()
+        weights -= 0.02 * direction
+        less = loss()
+        weights += 0.01 * direction
+        assert np.isclose((more - less) / 0.02, np.linalg.norm(slope), rtol=0.02, atol=1e-4)
+
+
+def test_places_read_from_the_middle_equal_those_of_the_whole_window():
+    model = attention.AttentionModel.start(50)
+    entered = model.enter(model.embed[np.random.default_rng(2).integers(0, 50, 2 * attention.WINDOW)])
+    whole, late = model.forward(entered)[0].reshape(2, attention.WINDOW, -1), model.forward(entered, begin=16)[0]
+    assert np.allclose(whole[:, 16:].reshape(late.shape), late, rtol=1e-4)
+
+
 def test_frequent_words_are_bounded_also_when_many_tie(spark):
     counts = spark.createDataFrame([("a", 900), ("b", 500), *[(f"w{i}", 3) for i in range(50)]], "word string, n long")
     assert sorted(r.word for r in attention.most_frequent(counts, 30).collect()) == ["a", "b"]
