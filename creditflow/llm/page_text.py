@@ -10,9 +10,9 @@ two texts happen to share stays.
 
 Repetition alone would also remove articles that a site publishes twice, and
 leave a menu that only one page has. So text inside an element that names the
-article is kept, and elements that name themselves menu, footer, advert and the
-like are dropped; the suffixes decide about everything else. Only hosts with such
-other text are searched for repeats.
+article is kept. All other text of every page is searched for repeats, and what is
+left of it is checked once more: elements that name themselves menu, footer, advert
+and the like are dropped.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
-from itertools import islice
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -137,6 +137,19 @@ def page_blocks(html: str | None) -> list[tuple[int, str]]:
     return [(wrapped if kind == WRAPPED else kind, text) for kind, text in parser.blocks]
 
 
+def joined_blocks(blocks: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """The blocks with those in a row joined that stay or go together: of an article
+    or of furniture. Of furniture only the places of its words are kept, as blanks."""
+    out = []
+    for kind, row in groupby(blocks, lambda block: block[0]):
+        if kind == OTHER:
+            out += row
+        else:
+            text = " ".join(text for _, text in row)
+            out.append((kind, " " * text.count(" ") if kind == FURNITURE else text))
+    return out
+
+
 def common_words(one: str, other: str) -> int:
     """How many words two texts have in common from the beginning."""
     n = 0
@@ -209,27 +222,23 @@ def extract_page_text(pages: DataFrame, run: int = 6, long: int = 20) -> DataFra
     repeat is one of that length at each of its places. Pages with a NULL url form a host of
     their own. NULL or empty html, and pages without text, give empty text."""
 
-    # Of a page whose elements decide about all its text, only the result is kept,
-    # besides the words outside the article, which show what other pages repeat.
-    @F.pandas_udf("text string, outside array<string>, blocks array<struct<kind: int, text: string>>")
-    def parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<string>")
+    def words_outside(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for htmls in batches:
+            yield pd.Series(
+                [[w for kind, text in page_blocks(html) if kind != ARTICLE for w in text.split(" ")] for html in htmls],
+                dtype=object,
+            )
+
+    @F.pandas_udf("array<struct<kind: int, text: string>>")
+    def blocks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for htmls in batches:
-            rows = []
-            for found in map(page_blocks, htmls):
-                outside = [text for kind, text in found if kind != ARTICLE]
-                if any(kind == OTHER for kind, _ in found):
-                    rows.append((None, outside, [{"kind": kind, "text": text} for kind, text in found]))
-                else:
-                    rows.append((" ".join(text for kind, text in found if kind == ARTICLE), outside, None))
-            yield pd.DataFrame(rows, columns=["text", "outside", "blocks"])
+            yield pd.Series([[{"kind": k, "text": t} for k, t in joined_blocks(page_blocks(html))] for html in htmls], dtype=object)
 
+    # Pages are parsed twice: that costs less than keeping all their text on disk.
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
-    keys = {"_page": F.xxhash64("page_id", "url", "html"), "_host": host, "_found": parse("html")}
-    found = {"text": F.col("_found.text"), "_outside": F.col("_found.outside"), "_blocks": F.col("_found.blocks")}
-    parsed = materialise(pages.drop("text").withColumns(keys).drop("html").withColumns(found).drop("_found"), "page-blocks")
-    open_hosts = parsed.filter("text is null").select("_host").distinct()
-    words = F.flatten(F.transform("_outside", lambda text: F.split(text, " ")))
-    streams = parsed.join(open_hosts, "_host", "left_semi").select("_page", F.col("_host").alias("host"), words.alias("_words"))
+    keyed = pages.drop("text").withColumn("_page", F.xxhash64("page_id", "url", "html"))
+    streams = materialise(keyed.select("_page", host.alias("host"), words_outside("html").alias("_words")), "page-words")
     suffixes = (
         streams.filter(F.size("_words") >= run)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("_words") - run)))
@@ -275,6 +284,5 @@ def extract_page_text(pages: DataFrame, run: int = 6, long: int = 20) -> DataFra
                 dtype=object,
             )
 
-    undecided = parsed.filter("text is null").join(repeated, "_page", "left")
-    cleaned = undecided.withColumn("text", without_repeats("_blocks", "_repeated")).drop("_repeated")
-    return parsed.filter("text is not null").unionByName(cleaned).drop("_page", "_host", "_outside", "_blocks")
+    parsed = keyed.withColumn("_blocks", blocks("html")).drop("html").join(repeated, "_page", "left")
+    return parsed.withColumn("text", without_repeats("_blocks", "_repeated")).drop("_page", "_blocks", "_repeated")

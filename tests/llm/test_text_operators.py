@@ -245,6 +245,16 @@ def test_shared_phrases_stay_and_long_repeats_go(spark):
     assert [r["text"].split() for r in got.orderBy("page_id").collect()] == [t.format("").split() for t in texts]
 
 
+def test_joined_blocks_lose_the_same_repeats():
+    chance = random.Random(8)
+    for _ in range(300):
+        blocks = [(chance.choice([0, 1, 2, 2]), " ".join(chance.choices("abcdef", k=chance.randint(1, 9)))) for _ in range(12)]
+        repeats = {chance.randrange(60): chance.randint(6, 20) for _ in range(3)}
+        joined = page_text.joined_blocks(blocks)
+        assert len(joined) <= len(blocks)
+        assert page_text.unique_text(joined, repeats, 15) == page_text.unique_text(blocks, repeats, 15)
+
+
 def test_repeat_lengths_equal_those_of_all_pairs():
     chance = random.Random(5)
     pages = {(h, p): [chance.choice("abc") for _ in range(25)] for h in "xy" for p in range(4)}
